@@ -106,21 +106,26 @@ def top_recent(bars: DataFrame, k: int = 2) -> DataFrame:
     return top_dates(bars, k).select("oid", "ticker", "date", "close", "rank")
 
 
-def ticker_directory(bars: DataFrame) -> DataFrame:
-    """Distinct non-null tickers numbered from 1 in ascending text order; the
-    number is written as text.
-
-    The distinct tickers are range-partitioned and sorted, each partition is
-    counted, and a row's number is its partition's offset plus its position,
-    so no single task ever holds all tickers.
-    """
-    tickers = bars.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
-    ordered = tickers.repartitionByRange("ticker").sortWithinPartitions("ticker")
+def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` without gathering them in one
+    task: rows are range-partitioned and sorted, each partition is counted,
+    and a row's number is its partition's offset plus its local position.
+    Only one count per partition (a proven, small bound) is broadcast."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     part = ordered.withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy("ticker")
+    local = Window.partitionBy("_part").orderBy(*order)
     numbered = part.withColumn("_pos", F.row_number().over(local))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .select((F.col("_offset") + F.col("_pos")).cast("string").alias("id"), "ticker"))
+            .withColumn(name, F.col("_offset") + F.col("_pos"))
+            .drop("_part", "_pos", "_offset"))
+
+
+def ticker_directory(bars: DataFrame) -> DataFrame:
+    """Distinct non-null tickers numbered from 1 in ascending text order; the
+    number is written as text."""
+    tickers = bars.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
+    return (global_row_number(tickers, [F.col("ticker")], "_n")
+            .select(F.col("_n").cast("string").alias("id"), "ticker"))
