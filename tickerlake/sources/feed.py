@@ -14,8 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.json_fields import (as_bigint, as_double, field, json_object,
-                                               typed_bar_fields)
+from tickerlake.functions.json_fields import field, parse_object, typed_bar_fields
 from tickerlake.schemas import (BAR_COLUMNS, BAR_TOPICS, BARS_TOPIC, CHANGELOG_TOPIC,
                                 COMPANIES_TOPIC, RECORD_KEY)
 
@@ -44,35 +43,31 @@ def bar_records(feed: DataFrame, topics: Iterable[str] = BAR_TOPICS,
     ``is_object`` is false for payloads that are not JSON objects; their bar
     columns are null.
     """
-    obj = json_object(F.col("payload"))
-    return (on_topics(feed, topics)
-            .select(*META_COLUMNS, "payload", obj.alias("_obj"))
-            .select(*META_COLUMNS, "payload", F.col("_obj").isNotNull().alias("is_object"),
-                    *typed_bar_fields(F.col("_obj"), ignore_case)))
+    obj, keys = F.col("_obj"), F.col("_obj_keys")
+    return (parse_object(on_topics(feed, topics).select(*META_COLUMNS, "payload"))
+            .select(*META_COLUMNS, "payload", obj.isNotNull().alias("is_object"),
+                    *typed_bar_fields(obj, ignore_case, keys=keys)))
 
 
 def company_records(feed: DataFrame, topics: Iterable[str] = (COMPANIES_TOPIC,),
                     ignore_case: bool = True) -> DataFrame:
     """Company records with metadata and the payload's id, ticker, name, logo
     and createdtime (text kept exactly)."""
-    obj = json_object(F.col("payload"))
-    cols = [field(F.col("_obj"), n, ignore_case).alias(n)
+    obj, keys = F.col("_obj"), F.col("_obj_keys")
+    cols = [field(obj, n, ignore_case, keys).alias(n)
             for n in ("id", "ticker", "name", "logo", "createdtime")]
-    return (on_topics(feed, topics)
-            .select(*META_COLUMNS, "payload", obj.alias("_obj"))
-            .select(*META_COLUMNS, "payload", F.col("_obj").isNotNull().alias("is_object"),
-                    *cols))
+    return (parse_object(on_topics(feed, topics).select(*META_COLUMNS, "payload"))
+            .select(*META_COLUMNS, "payload", obj.isNotNull().alias("is_object"), *cols))
 
 
 def changelog_records(feed: DataFrame) -> DataFrame:
     """Changelog bar records conformed to lower-case names; the window bounds
     the changelog carries are dropped."""
-    obj = json_object(F.col("payload"))
-    return (on_topics(feed, [CHANGELOG_TOPIC])
-            .select(*META_COLUMNS, "payload", obj.alias("_obj"))
-            .select(*META_COLUMNS, F.col("_obj").isNotNull().alias("is_object"),
-                    field(F.col("_obj"), "stockid", True).alias("stockid"),
-                    *typed_bar_fields(F.col("_obj"), True)))
+    obj, keys = F.col("_obj"), F.col("_obj_keys")
+    return (parse_object(on_topics(feed, [CHANGELOG_TOPIC]).select(*META_COLUMNS, "payload"))
+            .select(*META_COLUMNS, obj.isNotNull().alias("is_object"),
+                    field(obj, "stockid", True, keys).alias("stockid"),
+                    *typed_bar_fields(obj, True, keys=keys)))
 
 
 def latest_per_key(records: DataFrame, key: str | list[str], columns: list[str],
@@ -102,5 +97,5 @@ def latest_bars(feed: DataFrame) -> DataFrame:
 
 
 __all__ = ["feed_order", "on_topics", "distinct_records", "bar_records", "company_records",
-           "changelog_records", "latest_per_key", "latest_bars", "as_double", "as_bigint",
+           "changelog_records", "latest_per_key", "latest_bars",
            "BARS_TOPIC"]
