@@ -31,6 +31,10 @@ DEFAULT_CONF = {
     # (one row per bar id or record key) does not pressure executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Join state is read once per matching pair: a larger block cache keeps
+    # hot keys' values in memory, and not counting rows saves a read per write.
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
