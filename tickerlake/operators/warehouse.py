@@ -121,10 +121,11 @@ def stage_customer_versions(history: DataFrame) -> DataFrame:
 
 def dim_customers(history: DataFrame, states: DataFrame) -> DataFrame:
     """Every version joined to its state on the exact code; unknown codes drop
-    out.  The state list is a fixed, small table, so it is broadcast."""
+    out.  The state list is small, so adaptive execution broadcasts it once
+    its measured size is under the threshold; a large list stays a shuffle join."""
     staged = stage_states(states).select("state_code", "state_name")
     versions = stage_customer_versions(history)
-    return (versions.join(F.broadcast(staged), "state_code")
+    return (versions.join(staged, "state_code")
             .select("customer_id", "zipcode", "city", "state_code", "state_name",
                     "datetime_created", "datetime_updated", "valid_from", "valid_to"))
 
