@@ -174,3 +174,82 @@ def routes(rows) -> dict:
             target = targets.get(rec["topic"].lower(), "unknown")
         out[(rec["topic"], rec["shard"], rec["msg_offset"])] = target
     return out
+
+
+def _latest(rows, topics, key_of, value_of):
+    best = {}
+    for rec in rows:
+        if rec["topic"].lower() not in topics:
+            continue
+        pairs = parse_pairs(rec["payload"])
+        if pairs is None:
+            continue
+        key = key_of(pairs, rec)
+        if key is None:
+            continue
+        current = best.get(key)
+        if current is None or order_key(rec) > current[0]:
+            best[key] = (order_key(rec), value_of(pairs, rec))
+    return {k: v[1] for k, v in best.items()}
+
+
+def latest_companies(rows) -> dict:
+    """Last company record per exact payload ticker."""
+    return _latest(rows, ("market.companies",), lambda p, r: lookup(p, "ticker")[1],
+                   lambda p, r: {n: lookup(p, n)[1]
+                                 for n in ("id", "ticker", "name", "logo", "createdtime")})
+
+
+def live_enriched(rows) -> dict:
+    """Current bars (records with id and ticker) joined to the current
+    company of exactly the same ticker."""
+    bars = _latest(rows, BAR_TOPICS,
+                   lambda p, r: (lookup(p, "id")[1] if lookup(p, "ticker")[1] is not None
+                                 else None),
+                   lambda p, r: typed_bar(p))
+    companies = {t: c for t, c in latest_companies(rows).items() if c["id"] is not None}
+    return {i: {**b, "name": companies[b["ticker"]]["name"],
+                "logo": companies[b["ticker"]]["logo"]}
+            for i, b in bars.items() if b["ticker"] in companies}
+
+
+def table_join(rows) -> dict:
+    """Per non-null record key, its last bar and last company, when both exist."""
+    keyed = [r for r in rows if r["msg_key"] is not None]
+    bars = _latest(keyed, ("market.bars",), lambda p, r: r["msg_key"], lambda p, r: typed_bar(p))
+    comps = _latest(keyed, ("market.companies",), lambda p, r: r["msg_key"],
+                    lambda p, r: {n: lookup(p, n)[1] for n in ("name", "logo")})
+    return {k: {**b, **comps[k]} for k, b in bars.items() if k in comps}
+
+
+def changelog_table(rows) -> dict:
+    """Per non-null id, the conformed fields of its last changelog record."""
+    return _latest(rows, ("market.bars.latest",), lambda p, r: lookup(p, "id")[1],
+                   lambda p, r: {**typed_bar(p), "stockid": lookup(p, "stockid")[1]})
+
+
+def board_pairs(current_bars: dict) -> list[tuple]:
+    """Per ticker, each bar on the newest date against each on the next older date."""
+    by_ticker = {}
+    for bar in current_bars.values():
+        if bar["ticker"] is None or bar["date"] is None:
+            continue
+        by_ticker.setdefault(bar["ticker"], []).append(bar)
+    out = []
+    for ticker, bars in by_ticker.items():
+        dates = sorted({b["date"] for b in bars}, reverse=True)
+        if len(dates) < 2:
+            continue
+        newest = [b for b in bars if b["date"] == dates[0]]
+        older = [b for b in bars if b["date"] == dates[1]]
+        for cur in newest:
+            for prev in older:
+                c, p = cur["close"], prev["close"]
+                if c is None or p is None:
+                    change, status = None, "Stay"
+                else:
+                    diff = c - p
+                    change = float(math.copysign(math.floor(abs(diff) + 0.5), diff))
+                    status = "Up" if c > p else "Down" if c < p else "Stay"
+                out.append((ticker, cur["id"], cur["date"], c, prev["date"], p, change, status))
+    return out

@@ -83,3 +83,41 @@ def test_stream_append_join_counts(spark, folder):
     key = ["bar_shard", "bar_offset", "company_shard", "company_offset"]
     assert df.count() == want
     assert df.select(*key).distinct().count() == want
+
+
+def _rows_by(df, key):
+    return {r[key]: r.asDict() for r in df.collect()}
+
+
+def _assert_rows(got: dict, want: dict):
+    assert set(got) == set(want)
+    for key, row in want.items():
+        for col, value in row.items():
+            assert _same_value(got[key][col], value), (key, col, got[key][col], value)
+
+
+def test_stream_latest_companies(spark, folder):
+    want = feed_model.latest_companies(feed_model.feed_rows(folder))
+    _assert_rows(_rows_by(stream_reports.stream_latest_companies(spark, folder), "ticker"), want)
+
+
+def test_live_current_tables(spark, folder):
+    want = feed_model.live_enriched(feed_model.feed_rows(folder))
+    _assert_rows(_rows_by(stream_reports.live_current_tables(spark, folder), "id"), want)
+
+
+def test_stream_table_join(spark, folder):
+    want = feed_model.table_join(feed_model.feed_rows(folder))
+    _assert_rows(_rows_by(stream_reports.stream_table_join(spark, folder), "msg_key"), want)
+
+
+def test_stream_changes_to_table(spark, folder):
+    want = feed_model.changelog_table(feed_model.feed_rows(folder))
+    _assert_rows(_rows_by(stream_reports.stream_changes_to_table(spark, folder), "id"), want)
+
+
+def test_stream_board(spark, folder):
+    want = feed_model.board_pairs(feed_model.latest_bars(feed_model.feed_rows(folder)))
+    got = [tuple(r) for r in stream_reports.stream_board(spark, folder).select(
+        "ticker", "id", "date", "close", "prev_date", "prev_close", "change", "status").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
