@@ -28,6 +28,10 @@ SELECT t.id, t.ticker, t.name, t.date, t.open, t.high, t.low, t.close, t.volume,
 FROM target t LEFT JOIN board b ON t.id = b.id AND t.ticker = b.ticker AND t.name = b.name
 """
 
+# Stored bars come back from Avro files unchanged.
+AVRO_ROUND_TRIP_SQL = ("SELECT oid, id, stockid, ticker, date, open, high, low, close, volume "
+                       "FROM bar_docs")
+
 # Ticker and date values of the September 2025 rows, numbered in byte order.
 INDEX_ALPHABETICAL_SQL = """
 WITH month AS (SELECT ticker, date FROM bar_docs WHERE date LIKE '2025-09%'),

@@ -16,7 +16,7 @@ from tickerlake.operators.records import merge_bar_company_json as merge_json
 from tickerlake.operators.records import validate_bars
 from tickerlake.schemas import ACCEPTED_ORDER_STATUSES, BAR_COLUMNS
 from tickerlake.session import work_folder
-from tickerlake.sources import api, files
+from tickerlake.sources import api, files, topics
 from tickerlake.sources.feed import latest_bars
 from tickerlake.sources.tables import bar_docs, company_docs, feed_records, read_table
 from tickerlake.streaming.tables import KeyedTable
@@ -44,6 +44,14 @@ COMPANY_TABLE = T.StructType([
 
 # ---- ingest ----------------------------------------------------------------
 
+def avro_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Stored bars written as Avro files and read back under the bar table's
+    declared types: the file form of the Avro bar topic."""
+    path = f"{work_folder(spark, 'avro')}/bars"
+    topics.write_avro_files(bar_docs(spark, base).select(*BAR_TABLE.fieldNames()), path)
+    return topics.read_avro_files(spark, path, BAR_TABLE)
+
+
 def ingest_api_history(spark: SparkSession, base: str) -> DataFrame:
     """Typed, keyed bars from the history responses, published to the bar
     topic keyed by id, with a company record per bar published for every
