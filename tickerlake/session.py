@@ -35,6 +35,9 @@ DEFAULT_CONF = {
     # hot keys' values in memory, and not counting rows saves a read per write.
     "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each batch commits only its state changes; full snapshots are uploaded
+    # in the background, so commit time does not grow with the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
