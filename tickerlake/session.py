@@ -31,9 +31,11 @@ DEFAULT_CONF = {
     # (one row per bar id or record key) does not pressure executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Join state is read once per matching pair: a larger block cache keeps
-    # hot keys' values in memory, and not counting rows saves a read per write.
-    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "256",
+    # All state stores of an executor share one bounded cache and write-buffer
+    # pool, so a join with many store instances cannot exhaust native memory;
+    # not counting rows saves a state read per write.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "2048",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each batch commits only its state changes; full snapshots are uploaded
     # in the background, so commit time does not grow with the state.
