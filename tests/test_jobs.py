@@ -190,3 +190,15 @@ def test_build_warehouse_reports_every_check(spark, folder):
     assert report["check_name"].is_unique and len(report) >= 6
     assert set(report["status"]) <= {"pass", "fail"}
     assert ((report["failures"] > 0) == (report["status"] == "fail")).all()
+
+
+def test_served_predictions_are_not_rescored(spark, sf001, tmp_path):
+    store = str(tmp_path / "predictions")
+    first = model_reports.serve_predictions(spark, sf001, store, "2025-10-24", "2025-11-05")
+    first_rows = sorted(map(tuple, first.collect()))
+    files = sorted(p.name for p in (tmp_path / "predictions").iterdir())
+    stamps = {p.name: p.stat().st_mtime_ns for p in (tmp_path / "predictions").iterdir()}
+    again = model_reports.serve_predictions(spark, sf001, store, "2025-10-24", "2025-11-05")
+    assert sorted(map(tuple, again.collect())) == first_rows
+    assert sorted(p.name for p in (tmp_path / "predictions").iterdir()) == files
+    assert {p.name: p.stat().st_mtime_ns for p in (tmp_path / "predictions").iterdir()} == stamps
