@@ -55,7 +55,8 @@ def anchors(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     start = np.unique(at).astype("i8")
     low, high = np.maximum(start - reach, 0), np.minimum(start + length, n)
     around = (sums[high] - sums[low]) * down[low] + (start - low).astype("u8") * np.uint64(1 << 20) + (high - start).astype("u8")
-    return start, value[start].view("i8"), mixed(around).view("i8")
+    # Half of an anchor's hash groups well enough; the snippet's hash is what tells texts apart.
+    return start, value[start].view("i8") >> 32, mixed(around).view("i8")
 
 
 def repeated_starts(columns: np.ndarray, first: np.ndarray, stop: np.ndarray, age: np.ndarray, length: int) -> np.ndarray:
@@ -120,51 +121,50 @@ def repeats_in(snippets: pd.DataFrame, length: int) -> pd.DataFrame:
 def anchor_rows(texts: DataFrame, length: int) -> DataFrame:
     """place, twin, at, anchor, around for every anchor in ``texts`` (place, twin, text)."""
 
-    @F.pandas_udf("at array<int>, anchor array<long>, around array<long>, bytes int")
+    @F.pandas_udf("at array<int>, anchor array<int>, around array<long>")
     def listed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch:
-                raw = as_bytes(text)
-                rows.append((*anchors(raw, length), len(raw)))
-            yield pd.DataFrame(rows, columns=["at", "anchor", "around", "bytes"])
+            yield pd.DataFrame([anchors(as_bytes(text), length) for text in batch], columns=["at", "anchor", "around"])
 
     found = texts.select(*DOC, listed("text").alias("s"))
-    return found.select(*DOC, "s.bytes", F.explode(F.arrays_zip(F.col("s.at").alias("at"), F.col("s.anchor").alias(
-        "anchor"), F.col("s.around").alias("around"))).alias("a")).select(*DOC, "bytes", "a.*")
+    return found.select(*DOC, F.explode(F.arrays_zip(F.col("s.at").alias("at"), F.col("s.anchor").alias(
+        "anchor"), F.col("s.around").alias("around"))).alias("a")).select(*DOC, "a.*")
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """place, twin, first, stop of spans made of repeated strings in ``texts`` (place, twin, text)."""
-    reach = length - ANCHOR
+def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """place, twin and a (at, anchor, whole) per text: the anchors whose snippets may hold repeats.
+
+    ``whole``: the snippet as such is a copy of an earlier one; the others have to be compared.
+    """
     same_around = Window.partitionBy("anchor", "around").orderBy(*DOC, "at")
     same_anchor = Window.partitionBy("anchor")
-    rows = anchor_rows(texts, length).withColumn("copy", F.row_number().over(same_around)).withColumn(
-        "differ", F.min("around").over(same_anchor) < F.max("around").over(same_anchor)).where("copy > 1 or differ")
-    of_doc = rows.groupBy(*DOC).agg(F.collect_list(F.struct("at", "anchor", (F.col("copy") > 1).alias("whole"))).alias("a"))
-    joined = texts.join(of_doc, DOC)
-    schema = "place long, twin long, at int, anchor long, text binary, first int, stop int"
+    rows = anchor_rows(texts, length).withColumn("whole", F.row_number().over(same_around) > 1).withColumn(
+        "differ", F.min("around").over(same_anchor) < F.max("around").over(same_anchor)).where("whole or differ")
+    return rows.groupBy(*DOC).agg(F.collect_list(F.struct("at", "anchor", "whole")).alias("a"))
+
+
+def compared_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """place, twin, first, stop of repeats in the snippets of ``found`` that aren't copies as a whole."""
+    reach = length - ANCHOR
+    schema = "place long, twin int, at int, anchor int, text binary"
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, twin, text, found in zip(*(batch.column(c).to_pylist() for c in ("place", "twin", "text", "a"))):
-                raw, rows = as_bytes(text), []
-                for a in found:
-                    low, high = max(a["at"] - reach, 0), min(a["at"] + length, len(raw))
-                    rows.append((place, twin, a["at"], a["anchor"], None if a["whole"] else raw[low:high], low, high))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int32()))],
-                    names=["place", "twin", "at", "anchor", "text", "first", "stop"])
+            rows = []
+            for place, twin, text, a in zip(*(batch.column(c).to_pylist() for c in (*DOC, "text", "a"))):
+                raw = as_bytes(text)
+                rows += [(place, twin, x["at"], x["anchor"], raw[max(x["at"] - reach, 0):x["at"] + length])
+                         for x in a if not x["whole"]]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                                 names=[*DOC, "at", "anchor", "text"])
 
-    snippets = joined.mapInArrow(cut, schema).repartition("anchor").sortWithinPartitions("anchor")
+    snippets = texts.join(found, DOC).mapInArrow(cut, schema).repartition("anchor").sortWithinPartitions("anchor")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:
-            yield batch.loc[batch["text"].isna(), [*DOC, "first", "stop"]]
-            batch = batch[batch["text"].notna()]
-            if not len(batch):
-                continue
             if size + len(batch) > BATCH:
                 # Snippets with the last anchor so far may go on in the next batch.
                 joint = pd.concat([*waiting, batch])
@@ -178,7 +178,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         if size:
             yield repeats_in(pd.concat(waiting), length)
 
-    return snippets.mapInPandas(compare, "place long, twin long, first int, stop int")
+    return snippets.mapInPandas(compare, "place long, twin int, first int, stop int")
 
 
 def drop_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -188,25 +188,32 @@ def drop_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     kept (the other bytes), one row per input row.  Null texts are empty.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("place"),
-                             F.xxhash64("text").alias("twin"), "text")
-    spans = repeated_spans(texts.select(*DOC, "text"), length).groupBy(*DOC).agg(
+                             F.hash("text").alias("twin"), "text")
+    found = repeated_anchors(texts, length)
+    spans = compared_spans(texts, found, length).groupBy(*DOC).agg(
         F.collect_list(F.struct("first", "stop")).alias("spans"))
+    reach = length - ANCHOR
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cleaned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for batch, spans in batches:
+    def cleaned(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for batch, anchored, compared in batches:
             rows = []
-            for text, found in zip(batch, spans):
+            for text, copies, spans in zip(batch, anchored, compared):
                 raw = as_bytes(text)
-                if found is None or not len(found):
+                ends = [(max(a["at"] - reach, 0), min(a["at"] + length, len(raw)))
+                        for a in (copies if copies is not None else ()) if a["whole"]]
+                ends += [(s["first"], s["stop"]) for s in (spans if spans is not None else ())]
+                if not ends:
                     rows.append((len(raw), 0, 0, raw))
                     continue
                 turns = np.zeros(len(raw) + 2, "i4")
-                np.add.at(turns, [f["first"] + 1 for f in found], 1)
-                np.add.at(turns, [f["stop"] + 1 for f in found], -1)
+                first, stop = np.array(ends).T
+                np.add.at(turns, first + 1, 1)
+                np.add.at(turns, stop + 1, -1)
                 gone = np.cumsum(turns)[:-1] > 0
                 rows.append((len(raw), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum()),
                              np.frombuffer(raw, np.uint8)[~gone[1:]].tobytes()))
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, DOC, "left").select("doc_id", cleaned("text", "spans").alias("c")).select("doc_id", "c.*")
+    joined = texts.join(found, DOC, "left").join(spans, DOC, "left")
+    return joined.select("doc_id", cleaned("text", "a", "spans").alias("c")).select("doc_id", "c.*")
