@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.rows import KEY, key_columns
+from tickerlake.session import shared_root
 
 #: Texts of a candidate group that one task compares with as many others at a time.
 TILE = 400
@@ -120,8 +121,8 @@ class Likeness:
         return np.concatenate(out).astype("i8") if out else np.zeros(0, "i8")
 
 
-def shingle_sets(documents: DataFrame, like: Likeness, with_keys: bool) -> DataFrame:
-    """Key, doc_id, n_shingles, node (a hash of the set; null if it is empty) and, on request, its block keys."""
+def shingle_sets(documents: DataFrame, like: Likeness) -> DataFrame:
+    """Key, doc_id, n_shingles, node (a hash of the set; null if it is empty) and its block keys."""
 
     @F.pandas_udf("n long, node long, keys array<long>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -130,13 +131,12 @@ def shingle_sets(documents: DataFrame, like: Likeness, with_keys: bool) -> DataF
             for text in texts:
                 found = shingles(text, like.words)
                 node = int(mixed(np.array([mixed(found).sum(dtype="u8")]) + np.uint64(len(found))).view("i8")[0])
-                rows.append((len(found), node if len(found) else None, like.block_keys(found) if with_keys else None))
+                rows.append((len(found), node if len(found) else None, like.block_keys(found)))
             yield pd.DataFrame({"n": [r[0] for r in rows], "node": pd.array([r[1] for r in rows], "Int64"),
                                 "keys": [r[2] for r in rows]})
 
-    kept = ["s.keys"] if with_keys else []
     return documents.select("doc_id", *key_columns(), described("text").alias("s")).select(
-        "doc_id", *KEY, F.col("s.n").alias("n_shingles"), "s.node", *kept)
+        "doc_id", *KEY, F.col("s.n").alias("n_shingles"), "s.node", "s.keys")
 
 
 def roots_joined(pairs: Iterator[tuple[int, int]], root: list[int]) -> Iterator[tuple[int, int]]:
@@ -183,15 +183,16 @@ def near_duplicate_groups(documents: DataFrame, like: Likeness) -> DataFrame:
     component_id is the least doc_id that can be reached by links; a text without words is
     linked with nothing, keeps its own and has no group.  Null ids take part but never name a group.
     """
-    keyed_sets = shingle_sets(documents, like, with_keys=True).where("node is not null")
-    distinct = keyed_sets.select("node", "keys").dropDuplicates(["node"])
+    shared_root(documents.sparkSession)
+    described = shingle_sets(documents, like).checkpoint()
+    sets = described.drop("keys")
+    distinct = described.where("node is not null").select("node", "keys").dropDuplicates(["node"])
     shared = distinct.select("node", F.explode("keys").alias("key")).withColumn(
         "least", F.min("node").over(Window.partitionBy("key"))).where("least < node")
     candidates = connected_components(shared.select(F.col("node").alias("a"), F.col("least").alias("b")))
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     tiled = candidates.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
 
-    sets = shingle_sets(documents, like, with_keys=False)
     one_each = sets.where("node is not null").groupBy("node").agg(F.min(F.struct(*KEY)).alias("k")).join(
         tiled, "node").select("k.*", "node", "component", "tile", "tiles")
     texts = documents.select("text", *key_columns()).join(one_each, KEY).dropDuplicates(["node"])
