@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.samples import labelled_sample
 
 UNDETERMINED = "und"
-HASH_BITS = 14
+HASH_BITS = 13
 DIMENSIONS = 16
 #: The share of left-out texts of known language that the rejection threshold may lose.
 REJECTED_SHARE = 0.001
@@ -84,16 +84,21 @@ def softmax(odds: np.ndarray) -> np.ndarray:
 def fit_language_model(examples: list[tuple[str, str]], epochs: int = 12, rate: float = 4.0,
                        seed: int = 7) -> LanguageModel:
     """Fit on (text, language) pairs; every tenth is left out for calibration."""
-    pairs = [(c, lang) for text, lang in examples if (c := subword_counts(text)) is not None]
-    languages = tuple(sorted({lang for _, lang in pairs}))
-    size = 1 << HASH_BITS
+    size, count = 1 << HASH_BITS, 0
+    means, known_as = np.zeros((len(examples), size), "f4"), []
+    for text, lang in examples:
+        counts = subword_counts(text)
+        if counts is not None:
+            means[count] = counts / counts.sum()
+            known_as.append(lang)
+            count += 1
+    languages = tuple(sorted(set(known_as)))
     if not languages:
         return LanguageModel((), np.zeros((size, 0), "f4"), np.zeros(0, "f4"), 1.0, 1.0)
-    means = np.stack([c / c.sum() for c, _ in pairs]).astype("f4")
-    labels = np.array([languages.index(lang) for _, lang in pairs])
-    held = np.arange(len(pairs)) % 10 == 9
+    labels = np.array([languages.index(lang) for lang in known_as])
+    held = np.arange(count) % 10 == 9
     if held.sum() < 20:
-        held = np.zeros(len(pairs), bool)
+        held = np.zeros(count, bool)
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (size, DIMENSIONS)).astype("f4")
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype("f4")
@@ -124,7 +129,7 @@ def fit_language_model(examples: list[tuple[str, str]], epochs: int = 12, rate:
     return LanguageModel(languages, table.astype("f4"), bias, temperature, threshold)
 
 
-def learn_languages(documents: DataFrame, sample_size: int = 3000) -> LanguageModel:
+def learn_languages(documents: DataFrame, sample_size: int = 2000) -> LanguageModel:
     """Fit on at most ``sample_size`` rows of ``documents`` (doc_id, text, lang)."""
     return fit_language_model(labelled_sample(documents.select("doc_id", "text", F.col("lang").alias("label")),
                                               sample_size))
