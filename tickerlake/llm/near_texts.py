@@ -3,9 +3,9 @@
 The shingles of a text are dealt into blocks by their hash, and each block keeps the XOR of
 its shingles, so that a shingle in only one of two texts changes one block at most.  Texts of a
 given similarity differ in at most so many shingles; with more blocks than that, they agree
-in some block.  Sizes are banded, as the number of blocks depends on them.  There are a few
-blocks to spare, which lets every text leave out its least filled ones: those say little and
-would bring together texts that share nothing but a common phrase.
+in some block.  Sizes are banded, as the number of blocks depends on them.  There are blocks
+to spare, which lets every text leave out its least filled ones: those say little and would
+bring together texts that share nothing but a common phrase.
 
 Agreeing blocks only tell which texts could be linked at all.  Connected groups of them are
 compared in tiles of bounded size: bit sketches bound the difference from below, and what
@@ -30,7 +30,9 @@ from tickerlake.session import shared_root
 
 #: Texts of a candidate group that one task compares with as many others at a time.
 TILE = 400
-BAND = 1.4
+BAND = 2.0
+#: Shingle sets that a task remembers, to give the keys of each once.
+REMEMBERED_SETS = 500_000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -114,7 +116,9 @@ class Likeness:
                 starts = np.flatnonzero(filled)
                 xors = np.zeros(count, "u8")
                 xors[starts] = np.bitwise_xor.reduceat(found[order], (np.cumsum(filled) - filled)[starts])
-                least = np.sort(filled)[spare]
+                # Two linked texts agree in more blocks than either leaves out, so one is left to meet in.
+                partner = min(high, size * self.whole // self.part)
+                least = np.sort(filled)[count - 1 - self.most_different(size + partner)]
                 places = np.flatnonzero(filled >= least)
                 out.append(mixed(xors[places] ^ mixed(places.astype("u8") * np.uint64(1024) + np.uint64(band + 1))))
             band += 1
@@ -122,16 +126,23 @@ class Likeness:
 
 
 def shingle_sets(documents: DataFrame, like: Likeness) -> DataFrame:
-    """Key, doc_id, n_shingles, node (a hash of the set; null if it is empty) and its block keys."""
+    """Key, doc_id, n_shingles, node (a hash of the set; null if it is empty) and its block keys.
+
+    A task gives the keys of equal sets once, so that no group of copies fills a key.
+    """
 
     @F.pandas_udf("n long, node long, keys array<long>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        met: set[int] = set()
         for texts in batches:
             rows = []
+            if len(met) > REMEMBERED_SETS:
+                met.clear()
             for text in texts:
                 found = shingles(text, like.words)
                 node = int(mixed(np.array([mixed(found).sum(dtype="u8")]) + np.uint64(len(found))).view("i8")[0])
-                rows.append((len(found), node if len(found) else None, like.block_keys(found)))
+                rows.append((len(found), node if len(found) else None, None if node in met else like.block_keys(found)))
+                met.add(node)
             yield pd.DataFrame({"n": [r[0] for r in rows], "node": pd.array([r[1] for r in rows], "Int64"),
                                 "keys": [r[2] for r in rows]})
 
@@ -186,8 +197,7 @@ def near_duplicate_groups(documents: DataFrame, like: Likeness) -> DataFrame:
     shared_root(documents.sparkSession)
     described = shingle_sets(documents, like).checkpoint()
     sets = described.drop("keys")
-    distinct = described.where("node is not null").select("node", "keys").dropDuplicates(["node"])
-    shared = distinct.select("node", F.explode("keys").alias("key")).withColumn(
+    shared = described.where("node is not null").select("node", F.explode("keys").alias("key")).withColumn(
         "least", F.min("node").over(Window.partitionBy("key"))).where("least < node")
     candidates = connected_components(shared.select(F.col("node").alias("a"), F.col("least").alias("b")))
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
