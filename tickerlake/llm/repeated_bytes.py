@@ -108,8 +108,11 @@ def repeats_in(snippets: pd.DataFrame, length: int) -> pd.DataFrame:
     stop = first + np.array([len(t) for t in texts])
     for k, text in enumerate(texts):
         grid[k, first[k]:stop[k]] = np.frombuffer(text, np.uint8)
-    age = np.empty(count, "i8")
-    age[np.lexsort([at, snippets["twin"].to_numpy(), snippets["place"].to_numpy()])] = np.arange(count)
+    # Repeated rows are one text, so that their snippets are of one age.
+    born = np.stack([snippets["place"].to_numpy(), snippets["twin"].to_numpy(), at])
+    order = np.lexsort(born[::-1])
+    age = np.zeros(count, "i8")
+    age[order[1:]] = np.cumsum((born[:, order[1:]] != born[:, order[:-1]]).any(axis=0))
     found = list(spans_of(repeated_starts(np.ascontiguousarray(grid.T), first, stop, age, length), length))
     row = np.array([f[0] for f in found], "i8")
     shift = at[row] - reach
@@ -138,9 +141,9 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     """
     same_around = Window.partitionBy("anchor", "around").orderBy(*DOC, "at")
     same_anchor = Window.partitionBy("anchor")
-    rows = anchor_rows(texts, length).withColumn("whole", F.row_number().over(same_around) > 1).withColumn(
+    rows = anchor_rows(texts, length).withColumn("whole", F.rank().over(same_around) > 1).withColumn(
         "differ", F.min("around").over(same_anchor) < F.max("around").over(same_anchor)).where("whole or differ")
-    return rows.groupBy(*DOC).agg(F.collect_list(F.struct("at", "anchor", "whole")).alias("a"))
+    return rows.groupBy(*DOC).agg(F.collect_set(F.struct("at", "anchor", "whole")).alias("a"))
 
 
 def compared_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
