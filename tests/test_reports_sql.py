@@ -7,7 +7,7 @@ from tickerlake.plans import report_sql, reports
 
 NAMES = [
     "ticker_history", "company_lookup", "bar_lookup", "filter_periods",
-    "filter_previous_month", "filter_company_names", "customer_versions_by_id", "orders_after",
+    "filter_previous_month", "filter_company_names", "customer_versions_by_id", "orders_after", "prediction_lookup",
     "bar_row_counts", "sum_close_by_ticker", "count_by_ticker", "stage_bars_distinct",
     "conform_bar_docs", "stage_companies", "distinct_keys_on_date", "fact_stocks",
     "match_companies", "unmatched_tickers", "pair_last_two", "pair_dates",

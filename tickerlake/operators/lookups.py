@@ -71,5 +71,5 @@ def orders_after(orders: DataFrame, instant: str) -> DataFrame:
 
 
 def prediction_lookup(predictions: DataFrame, date: str, ticker: str | None = None) -> DataFrame:
-    """Stored predictions for a day, optionally for one ticker."""
-    return bar_lookup(predictions, date, ticker)
+    """Stored predictions for a day, optionally for one ticker (the argument upper-cased first)."""
+    return bar_lookup(predictions, date, ticker.upper() if ticker else None)

@@ -19,7 +19,7 @@ from tickerlake.session import work_folder
 from tickerlake.sources import api, files, topics
 from tickerlake.sources.feed import latest_bars
 from tickerlake.sources.tables import bar_docs, company_docs, feed_records, read_table
-from tickerlake.streaming.tables import KeyedTable
+from tickerlake.streaming.tables import KeyedTable, latest_by
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def avro_round_trip(spark: SparkSession, base: str) -> DataFrame:
 def ingest_api_history(spark: SparkSession, base: str) -> DataFrame:
     """Typed, keyed bars from the history responses, published to the bar
     topic keyed by id, with a company record per bar published for every
-    company (from the companies responses) whose ticker matches ignoring case.
+    company (its newest item of the companies responses) whose ticker matches ignoring case.
     Failed and empty responses give nothing."""
     responses = read_table(spark, base, "api_responses")
     bars = api.history_bars(responses)
@@ -63,7 +63,7 @@ def ingest_api_history(spark: SparkSession, base: str) -> DataFrame:
     bars.select(F.col("id").alias("key"),
                 F.to_json(F.struct(*BAR_COLUMNS)).alias("value")) \
         .write.mode("append").parquet(f"{work}/topics/market.bars")
-    companies = api.company_items(responses)
+    companies = latest_by(api.company_items(responses), ["ticker"], F.struct("createdtime", "resp_id", "pos"))
     matched = bars.select("id", F.lower("ticker").alias("_t")).join(
         companies.select(F.lower("ticker").alias("_t"), "ticker", "name", "logo",
                          "createdtime"), "_t")
@@ -127,16 +127,18 @@ def refresh_board(spark: SparkSession, bars: DataFrame, companies: DataFrame, as
     """Merge the two-decimal board into the enriched table and copy the
     inputs to the warehouse.
 
-    The enriched table starts as the fact table; the board fields are set by
-    ``(id, ticker, name)`` and every other field is kept.  The warehouse
-    copies replace earlier copies, so reruns are safe."""
-    enriched = KeyedTable(spark, enriched_root, ["id", "ticker", "name"])
-    target = enriched.current()
-    if target is None:
-        target = joins.fact_stocks(bars, companies)
-    board = boards.board_ratio(bars, companies, as_of).select("id", "ticker", "name",
-                                                             *BOARD_FIELDS)
-    merged = upserts.upsert_fields(target, board, ["id", "ticker", "name"], BOARD_FIELDS)
+    The enriched table holds every current fact row, with the board fields set
+    by ``(id, ticker, name)``; rows that have left the board keep theirs from
+    earlier runs.  Running it again changes nothing, and new bars are added.
+    The warehouse copies replace earlier copies."""
+    keys = ["id", "ticker", "name"]
+    enriched = KeyedTable(spark, enriched_root, keys)
+    board = boards.board_ratio(bars, companies, as_of).select(*keys, *BOARD_FIELDS)
+    stored = enriched.current()
+    if stored is not None:
+        earlier = stored.where("postdate is not null").select(*keys, *BOARD_FIELDS).distinct()
+        board = board.unionByName(earlier.join(board.select(*keys), keys, "left_anti"))
+    merged = upserts.upsert_fields(joins.fact_stocks(bars, companies), board, keys, BOARD_FIELDS)
     version = (enriched.version() or 0) + 1
     enriched.replace(merged, version)
     bars.write.mode("overwrite").parquet(f"{warehouse_root}/stock")

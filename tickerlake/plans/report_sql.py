@@ -33,6 +33,11 @@ SELECT order_id, cust_id, order_status, order_purchase_timestamp FROM shop_order
 WHERE TRY_CAST(order_purchase_timestamp AS TIMESTAMP) > TIMESTAMP '2025-06-01 00:00:00'
 """
 
+PREDICTION_LOOKUP_SQL = """
+SELECT lookup, p.* FROM stored_predictions p, (VALUES ('day'), ('ticker')) l(lookup)
+WHERE date = '2025-10-24' AND (lookup = 'day' OR ticker = 'KQRX')
+"""
+
 BAR_ROW_COUNTS_SQL = """
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE contains(date, '2025-10')) AS n_period
 FROM bar_docs

@@ -27,6 +27,7 @@ SCORING_AS_OF = "2025-11-05"       # scoring runs for the month before this day
 NAME_SUBSTRING = "Persero"         # state-owned companies carry this word
 NAME_PATTERN = '".*"'              # a name holding a quoted part
 CUSTOMER_ID = 7
+PREDICTION_DATE, PREDICTION_TICKER = "2025-10-24", "kqrx"
 ORDERS_AFTER = "2025-06-01 00:00:00"
 PAGE, PAGE_SIZE = 2, 7
 
@@ -77,6 +78,16 @@ def orders_after(spark: SparkSession, base: str) -> DataFrame:
         "order_id", "cust_id", "order_status", "order_purchase_timestamp")
 
 
+def prediction_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Stored predictions of one day, and of one ticker on that day, without scoring anything."""
+    stored = read_table(spark, base, "stored_predictions").select(
+        "oid", "id", "ticker", "date", "open", "high", "low", "close", "volume")
+    day = lookups.prediction_lookup(stored, PREDICTION_DATE)
+    ticker = lookups.prediction_lookup(stored, PREDICTION_DATE, PREDICTION_TICKER)
+    return day.select(F.lit("day").alias("lookup"), "*").unionByName(
+        ticker.select(F.lit("ticker").alias("lookup"), "*"))
+
+
 # ---- aggregates ----------------------------------------------------------
 
 def bar_row_counts(spark: SparkSession, base: str) -> DataFrame:

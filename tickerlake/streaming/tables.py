@@ -79,10 +79,10 @@ class KeyedTable:
         return None if v is None else self.spark.read.parquet(self._path(v))
 
     def upsert(self, updates: DataFrame, batch: int) -> None:
-        """Write version ``batch`` from the newest earlier version and ``updates``."""
+        """Write version ``batch`` from the newest earlier version and ``updates``.
+
+        A replayed batch writes its version again, so that its stateful sources are read in full."""
         versions = [v for v in committed_versions(self.spark, self.root) if v < batch]
-        if batch in committed_versions(self.spark, self.root):
-            return
         updates = updates.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key)))
         previous = self.spark.read.parquet(self._path(versions[-1])) if versions else None
         if self.order:
@@ -99,8 +99,6 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Write version ``batch`` as exactly ``rows`` (a full refresh)."""
-        if batch in committed_versions(self.spark, self.root):
-            return
         rows.write.mode("overwrite").parquet(self._path(batch))
 
 
