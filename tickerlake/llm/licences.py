@@ -1,23 +1,23 @@
 """Licence scan: whole texts and whole lines are looked up by a digest of their canonical form.
 
-The canonical form has no case, punctuation, copyright lines or differences of spacing, and
-one spelling for words that licences spell in several ways.  Texts with the same canonical
-form as a known licence are that licence.
+The canonical form has no spaces, punctuation or copyright lines, A-Z in lower case, and one
+spelling for words that licences spell in several ways.  Texts with the same canonical form as
+a known licence are that licence.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.rows import KEY, keyed
 
-#: Spellings that licences use for the same word, as patterns on lower-case words.
-SPELLINGS = {
-    r"\blicenc": "licens", r"\bsub licens": "sublicens", r"\bnon commercial": "noncommercial",
-    r"\bper cent\b": "percent", r"\bcopyright owner": "copyright holder", r"\bv(?:ersion)? (?=[0-9])": "version ",
-    r"\bhttps\b": "http",
-}
+#: Spellings that licences use for the same word, without spaces.
+SPELLINGS = {"licenc": "licens", "copyrightowner": "copyrightholder", "https": "http"}
+IGNORED = "".join(chr(c) for c in range(128) if not chr(c).isalnum()) + "\u00a0“”‘’«»–—…•"
+COPYRIGHT = r"(?i)^\W*(?:copyright\W+)*(?:\(c\)|©|copyright\W+[0-9]{4})"
 
 _WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
@@ -56,25 +56,24 @@ KNOWN = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text; empty for texts without letters or digits."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[ \t].*$", " ")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
-    for spelling, usual in SPELLINGS.items():
-        plain = F.regexp_replace(plain, spelling, usual)
-    return F.trim(plain)
-
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of each line of a text; copyright lines and lines without words are empty."""
+    def form(line: Column) -> Column:
+        plain = F.translate(line, string.ascii_uppercase + IGNORED, string.ascii_lowercase)
+        for spelling, usual in SPELLINGS.items():
+            plain = F.replace(plain, F.lit(spelling), F.lit(usual))
+        return plain
 
-def digest(text: Column) -> Column:
-    """Digest of the canonical form; null if nothing is left of the text."""
-    plain = canonical(text)
-    return F.when(plain != "", F.sha2(plain, 256))
+    plain = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), form(x).alias("form")))
+    return F.transform(plain, lambda x: F.when(
+        x["form"].substr(1, 1).isin("c", "©") & x["line"].rlike(COPYRIGHT), "").otherwise(x["form"]))
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """licence, digest of (name, text) pairs, ``KNOWN`` unless given."""
     rows = spark.createDataFrame(KNOWN if texts is None else texts, "licence string, wording string")
-    return rows.select("licence", digest(F.col("wording")).alias("digest")).where("digest is not null").distinct()
+    forms = rows.select("licence", F.array_join(canonical_lines(F.col("wording")), "").alias("form"))
+    return forms.where("form != ''").select("licence", F.sha2("form", 256).alias("digest")).distinct()
 
 
 def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -85,11 +84,11 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     row.  Null and empty texts have neither.
     """
     rows = keyed(documents)
-    lines = F.filter(F.array_distinct(F.split("text", "\n")), lambda x: F.trim(x) != "")
-    parts = rows.where("text is not null").select(*KEY, F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))),
-        F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))).alias("p"))
-    found = parts.select(*KEY, "p.whole", digest(F.col("p.part")).alias("digest")).join(known, "digest")
+    forms = rows.where("text is not null").select(*KEY, canonical_lines(F.col("text")).alias("lines"))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", "").alias("form")))
+    parts = forms.select(*KEY, F.explode(F.concat(whole, F.transform(
+        F.array_distinct("lines"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("form"))))).alias("p"))
+    found = parts.where("p.form != ''").select(*KEY, "p.whole", F.sha2("p.form", 256).alias("digest")).join(known, "digest")
     named = found.groupBy(*KEY).agg(
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"))
