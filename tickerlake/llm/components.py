@@ -28,12 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder, so that a lost executor costs no earlier round.
     """
     shared_root(links.sparkSession)
-    links = links.select("a", "b").where("a != b").distinct().checkpoint()
+    # Links are few compared with what they come from: a partition per core makes fewer shuffle files.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    links = links.select("a", "b").where("a != b").distinct().coalesce(cores).checkpoint()
     before = None
     while True:
         for larger_only in (True, False):
-            links = _hang_on_least(links, larger_only)
-        links = links.distinct().checkpoint()
+            links = _hang_on_least(links, larger_only).coalesce(cores)
+        links = links.distinct().coalesce(cores).checkpoint()
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if state == before:
             break

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Remembered word encodings per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 48
 
 ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
