@@ -1,5 +1,8 @@
 """Jobs that run again on their own output, and loads that must not lose data."""
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -8,6 +11,8 @@ from tickerlake.functions.prices import shortest_text
 from tickerlake.plans.jobs import BOARD_AS_OF, refresh_board
 from tickerlake.sources.files import read_csv
 from tickerlake.sources.tables import bar_docs, company_docs
+from tickerlake.schemas import FEED
+from tickerlake.streaming import feed_jobs
 from tickerlake.streaming.tables import KeyedTable
 
 
@@ -39,6 +44,34 @@ def test_replayed_batch_leaves_the_table_unchanged(spark, tmp_path):
         spark.createDataFrame([Row(id="a", at=2), Row(id="b0", at=1), Row(id="b1", at=2)]))
 
 
+def publish_bars(spark, topic, *bars):
+    """Made-up bar records (offset, id, ticker, close), the date being part of the id."""
+    records = [("market.bars", 0, at, bar, datetime(2025, 9, 1, 10, at), json.dumps(
+        {"id": bar, "ticker": ticker, "date": bar[-10:], "close": close})) for at, bar, ticker, close in bars]
+    feed_jobs.publish_feed(spark.createDataFrame(records, FEED), topic, 1)
+
+
+def test_stream_board_follows_a_bar_to_its_new_ticker(spark, tmp_path):
+    topic, out = f"{tmp_path}/topic", f"{tmp_path}/out"
+    step = lambda: feed_jobs.run(feed_jobs.stream_board(spark, topic, out, f"{tmp_path}/checkpoint"))
+    publish_bars(spark, topic, (1, "AAA_2025-09-01", "AAA", 5), (2, "AAA_2025-09-02", "AAA", 7), (3, "AAA_2025-09-03", "AAA", 8))
+    step()
+    publish_bars(spark, topic, (4, "AAA_2025-09-03", "aaa", 9))
+    step()
+    board = KeyedTable(spark, f"{out}/board", "ticker").current()
+    current = KeyedTable(spark, f"{out}/bars", "id").current()
+    assert rows(board) == rows(feed_jobs.board_rows(current))
+    assert [tuple(r) for r in board.select("ticker", "id", "prev_id").collect()] == [("AAA", "AAA_2025-09-02", "AAA_2025-09-01")]
+
+
+def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
+    for k, ticker in enumerate("AB"):
+        publish_bars(spark, f"{tmp_path}/topic{k}", (k, f"{ticker}_2025-09-01", ticker, 5))
+        feed_jobs.run(feed_jobs.stream_latest_bars(spark, f"{tmp_path}/topic{k}", f"{tmp_path}/bars", f"{tmp_path}/checkpoint{k}"))
+    table = KeyedTable(spark, f"{tmp_path}/bars", "id")
+    assert [r.ticker for r in table.current().orderBy("ticker").collect()] == ["A", "B"]
+
+
 def test_large_changes_are_written_without_exponent(spark):
     df = spark.createDataFrame([(1e7,), (12345678.9,), (-5.5,), (20.0,)], "x double")
     assert [r[0] for r in df.select(shortest_text(F.col("x"))).collect()] == [

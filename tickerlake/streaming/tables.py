@@ -1,12 +1,13 @@
 """Keyed tables that stream jobs upsert into, one micro-batch at a time.
 
-Plain Parquet has no MERGE, so a keyed table is a folder of versions
-``v=<batch>``; each micro-batch writes one new complete version computed
-from the previous one and the batch's changes, and readers take the newest
-version whose ``_SUCCESS`` marker exists.  This makes every batch atomic and
-idempotent: a batch replayed after a failure rewrites the same version from
-the same inputs, and a partial write is never read.  Each version is read
-back from files, so lineage never grows across batches.
+Plain Parquet has no MERGE, so a keyed table is a folder of versions; each
+micro-batch writes one new complete version computed from the previous one
+and the batch's changes, and readers take the newest version whose
+``_SUCCESS`` marker exists.  A version is named by its place in the table and
+by the query and batch that wrote it: a batch replayed after a failure
+rewrites its own version from the same inputs, while a query that starts
+from a new checkpoint, and counts its batches from 0 again, adds to what is
+there.  Each version is read back from files, so lineage never grows.
 """
 
 from __future__ import annotations
@@ -26,8 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the table at ``root`` whose write completed."""
+def writing_query(batch: DataFrame) -> str:
+    """The id of the streaming query that hands over ``batch``, kept over restarts from its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folder names of the versions at ``root`` whose write completed, oldest first."""
     fs, jpath, jvm = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -37,7 +43,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         if status.isDirectory() and name.startswith("v="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[2:]))
+                out.append(name)
     return sorted(out)
 
 
@@ -66,25 +72,37 @@ class KeyedTable:
         self.key = [key] if isinstance(key, str) else list(key)
         self.order = list(order) if order else None
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _read(self, names: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(f"{self.root}/{names[-1]}") if names else None
+
+    def _earlier(self, batch: int, query: str) -> list[str]:
+        """Versions but the newest one if this very batch wrote it."""
+        names = committed_versions(self.spark, self.root)
+        return names[:-1] if names and names[-1].endswith(f"-{batch}.{query}") else names
+
+    def _write(self, rows: DataFrame, batch: int, query: str) -> None:
+        earlier = self._earlier(batch, query)
+        place = _place(earlier[-1]) + 1 if earlier else 1
+        rows.write.mode("overwrite").parquet(f"{self.root}/v={place:012d}-{batch}.{query}")
 
     def version(self) -> int | None:
-        versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+        names = committed_versions(self.spark, self.root)
+        return _place(names[-1]) if names else None
 
     def current(self) -> DataFrame | None:
         """The newest complete version, or None before the first write."""
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(self._path(v))
+        return self._read(committed_versions(self.spark, self.root))
 
-    def upsert(self, updates: DataFrame, batch: int) -> None:
-        """Write version ``batch`` from the newest earlier version and ``updates``.
+    def before(self, batch: int, query: str = "") -> DataFrame | None:
+        """The table as it was before ``batch`` of ``query``, also when that batch is replayed."""
+        return self._read(self._earlier(batch, query))
+
+    def upsert(self, updates: DataFrame, batch: int, query: str = "") -> None:
+        """Write a version from the one before ``batch`` of ``query`` and ``updates``.
 
         A replayed batch writes its version again, so that its stateful sources are read in full."""
-        versions = [v for v in committed_versions(self.spark, self.root) if v < batch]
         updates = updates.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key)))
-        previous = self.spark.read.parquet(self._path(versions[-1])) if versions else None
+        previous = self.before(batch, query)
         if self.order:
             order = F.struct(*[F.col(c) for c in self.order])
             merged = updates if previous is None else previous.unionByName(
@@ -95,21 +113,25 @@ class KeyedTable:
             result = fresh if previous is None else previous.join(
                 fresh.select(*self.key), self.key, "left_anti").unionByName(
                 fresh, allowMissingColumns=True)
-        result.write.mode("overwrite").parquet(self._path(batch))
+        self._write(result, batch, query)
+
+    def replace(self, rows: DataFrame, batch: int, query: str = "") -> None:
+        """Write a version that holds exactly ``rows`` (a full refresh)."""
+        self._write(rows, batch, query)
+
 
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Write version ``batch`` as exactly ``rows`` (a full refresh)."""
-        rows.write.mode("overwrite").parquet(self._path(batch))
+def _place(name: str) -> int:
+    return int(name.removeprefix("v=").split("-")[0])
 
 
-def append_batch(df: DataFrame, root: str, batch: int) -> None:
-    """Append a micro-batch's rows as folder ``batch=<n>``; a replayed batch
+def append_batch(df: DataFrame, root: str, batch: int, query: str) -> None:
+    """Append a micro-batch's rows in a folder of their own; a replayed batch
     overwrites its own folder instead of adding copies."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch:012d}")
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/query={query}/batch={batch:012d}")
 
 
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     """All rows appended under ``root`` (empty with ``schema`` when none)."""
     if not exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).drop("batch")
+    return spark.read.schema(schema).parquet(root).drop("query", "batch")
