@@ -7,6 +7,7 @@ import pytest
 
 from tests import feed_model
 from tickerlake.plans import jobs, reports, stream_reports
+from tickerlake.sources.tables import bar_docs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -121,3 +122,19 @@ def test_stream_board(spark, folder):
     got = [tuple(r) for r in stream_reports.stream_board(spark, folder).select(
         "ticker", "id", "date", "close", "prev_date", "prev_close", "change", "status").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_audit_of_stored_bars(spark, folder):
+    fields = ("ticker", "date", "open", "high", "low", "close", "volume")
+    feed = {r["id"]: tuple(r[c] for c in fields) for r in reports.latest_by_key(spark, folder).collect()}
+    days = {values[1] for values in feed.values()}
+    stored = {}
+    for r in bar_docs(spark, folder).collect():
+        if r["date"] in days:
+            stored.setdefault(r["id"], []).append(tuple(r[c] for c in fields))
+    want = [(k, "missing_in_store" if k not in stored else "missing_in_feed" if k not in feed else "differs",
+             len(stored.get(k, []))) for k in feed.keys() | stored.keys()
+            if k not in feed or feed[k] not in stored.get(k, [])]
+    got = [tuple(r) for r in jobs.audit_stored_bars(spark, folder).collect()]
+    assert len({status for _, status, _ in got}) > 1
+    assert sorted(got) == sorted(want)

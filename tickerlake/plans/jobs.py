@@ -120,6 +120,14 @@ def merge_feed_into_bar_docs(spark: SparkSession, base: str) -> DataFrame:
     return upserts.upsert_replace(stored, updates, "id").select("stockid", *BAR_COLUMNS)
 
 
+def audit_stored_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Load audit: bars that the store lacks, has without the feed knowing them, or holds
+    with other values than the feed's current ones, on the days that the feed covers."""
+    current = latest_bars(feed_records(spark, base)).select(*BAR_COLUMNS)
+    stored = bar_docs(spark, base).join(current.select("date").distinct(), "date", "left_semi")
+    return quality.check_same_rows(current, stored, "id", [c for c in BAR_COLUMNS if c != "id"])
+
+
 # ---- scheduled board refresh -------------------------------------------------------
 
 def refresh_board(spark: SparkSession, bars: DataFrame, companies: DataFrame, as_of: str,
