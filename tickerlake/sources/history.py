@@ -14,7 +14,7 @@ empty result arrays.
 from __future__ import annotations
 
 import datetime
-import zlib
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,8 @@ RESPONSE_SCHEMA = ("resp_id bigint, endpoint string, ticker string, status int,
 
 def response_id(ticker: str, start: str, end: str) -> int:
     """A stable id for one ticker's request over one date range."""
-    return zlib.crc32(f"{ticker}|{start}|{end}".encode("utf-8"))
+    digest = hashlib.blake2b(f"{ticker}|{start}|{end}".encode("utf-8"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
 class _HistoryReader(DataSourceReader):
