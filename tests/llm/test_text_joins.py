@@ -121,6 +121,19 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert got == {i: t if t is None or i >= 50 else t.split("\n")[1] for i, t in texts}
 
 
+def prose(rng, words=8):
+    return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(words))
+
+
+def test_every_shared_line_goes_whatever_its_hash(spark):
+    rng = random.Random(9)
+    shared = [[prose(rng, 6) for _ in range(3)] for _ in range(60)]
+    own = {(k, i): prose(rng) for k in range(60) for i in range(12)}
+    texts = [(100 * k + i, "\n".join([shared[k][0], line, *shared[k][1:]])) for (k, i), line in own.items()]
+    found = boilerplate.drop_boilerplate(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in found} == {100 * k + i: line for (k, i), line in own.items()}
+
+
 def test_licences_by_canonical_text(spark):
     mit = licences.KNOWN[0][1]
     texts = [(1, "Copyright (c) 2020 Someone\n" + mit.upper().replace("\n", " \n")), (2, "intro\nReleased under the MIT licence"),

@@ -1,61 +1,182 @@
-"""Boilerplate lines: a tree of line templates of fixed depth, as for log messages.
+"""Boilerplate lines: templates of lines, as for log messages, that recur in different documents.
 
-A line is parsed by its number of words, then by its leading words, then by the rest; words
-with digits are variable fields and count as one word at every level.  Lines that end in the
-same leaf are one template.  A template that recurs across documents is dropped from all.
+Words with digits are variable fields and count as one word; lines with the same words are one
+template.  A line of nothing but variable fields stands for itself.  A template that recurs in
+documents that differ otherwise is dropped from all of them.
 
 Copies of a document repeat all its lines, which must not empty them: they are left to
-de-duplication of documents.  So a template has to recur in documents that differ otherwise.
-Each document carries a signature, the least hash among its line templates, which copies share;
-a template recurs if it has enough signatures, and more of them than half its documents.
+de-duplication of documents.  So two documents only count as different if what they do not share
+differs.  Lines that both hold say nothing about that, however many they are.  Of the other lines,
+copies share most runs of words, as they differ in single words or line breaks, and different
+documents hardly any.  Each document carries a sketch for this comparison: the least hashes of
+runs of words in each of its lines.  A group of copies counts once, whatever its size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.near_texts import mixed, powers
 from tickerlake.llm.rows import KEY, key_columns
+from tickerlake.session import shared_root
+
+RUN = 3
+#: Hashes that a sketch holds of each line, and lines that it holds at most.
+LINE_HASHES, SKETCH_LINES = 8, 64
+#: Copies share at least this part of the hashes of lines that only one of them holds.
+COPIED_PART = 0.2
+#: Sketches that are compared in one go.
+COMPARED = 256
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_DIGIT = np.isin(np.arange(256), np.arange(48, 58))
+_BYTE_CODES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype="u8") * np.uint64(2) + np.uint64(1)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+_NO_LINES = np.zeros(0, "i8")
+
+
+def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word, whether it is a variable field, and the number of its line."""
+    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = ~_SPACE[raw]
+    turns = np.diff(inside)
+    first, stop = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+    up, down = powers(len(raw) + 1)
+    sums, digits = np.zeros(len(raw) + 1, "u8"), np.zeros(len(raw) + 1, "i8")
+    np.cumsum(_BYTE_CODES[raw] * up[:len(raw)], out=sums[1:])
+    np.cumsum(_DIGIT[raw], out=digits[1:])
+    each = mixed((sums[stop] - sums[first]) * down[first] + (stop - first).astype("u8"))
+    return each, digits[stop] > digits[first], np.searchsorted(np.flatnonzero(raw == 10), first)
+
+
+def templates(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number, template and length in fixed words of each line with words; first word of each; masked words."""
+    each, variable, line = word_hashes(text)
+    if not len(each):
+        return _NO_LINES, _NO_LINES, _NO_LINES, _NO_LINES, each
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    words = np.diff(starts, append=len(each))
+    fixed = np.add.reduceat((~variable).astype("i8"), starts)
+    masked = np.where(variable & np.repeat(fixed > 0, words), np.uint64(1), each)
+    place = np.arange(len(each)) - np.repeat(starts, words)
+    leaf = mixed(np.add.reduceat(mixed(masked + place.astype("u8") * _STEP), starts) + words.astype("u8"))
+    return line[starts], leaf.view("i8"), np.where(fixed > 0, fixed, words), starts, masked
+
 
-LEADING_WORDS = 3
-VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+def sketch(leaf: np.ndarray, starts: np.ndarray, masked: np.ndarray) -> bytes:
+    """A row per line: a hash of its template, then the least hashes of the runs of words that begin in it."""
+    padded = np.concatenate([masked, np.zeros(RUN - 1, "u8")])
+    runs = np.zeros(len(masked), "u8")
+    for k in range(RUN):
+        runs = runs * _STEP + padded[k:k + len(masked)]
+    runs = (mixed(runs) >> np.uint64(32)).astype("u4")
+    line = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(masked)))
+    order = np.lexsort((runs, line))
+    place = np.arange(len(masked)) - starts[line]
+    kept = place < LINE_HASHES
+    rows = np.zeros((len(starts), 1 + LINE_HASHES), "u4")
+    rows[:, 0] = leaf.view("u8") >> np.uint64(32)
+    rows[:, 1:] = runs[order][starts][:, None]
+    rows[line[kept], 1 + place[kept]] = runs[order][kept]
+    rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
+    return rows[np.argsort(rows[:, 1], kind="stable")[:SKETCH_LINES]].tobytes()
 
 
-def parsed_lines(text: Column, min_words: int, leading: int = LEADING_WORDS) -> Column:
-    """The lines of a text with their leaf: number of words, leading words, rest; null for short lines."""
-    masked = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), F.split(F.trim(
-        F.when(x.rlike("[0-9]"), F.regexp_replace(x, VARIABLE, "0")).otherwise(x)), " ").alias("w")))
-    return F.transform(masked, lambda x: F.struct(x["line"].alias("line"), F.when(
-        F.size(x["w"]) >= min_words,
-        F.xxhash64(F.size(x["w"]), F.xxhash64(F.slice(x["w"], 1, leading)), F.slice(x["w"], leading + 1, 1 << 30)),
-    ).alias("leaf")))
+def are_copies(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sketches are of copies: one has no line of its own, or such lines share runs of words."""
+    if len(a) == SKETCH_LINES or len(b) == SKETCH_LINES:
+        seen = min(x[-1, 1] for x in (a, b) if len(x) == SKETCH_LINES)
+        a, b = a[a[:, 1] <= seen], b[b[:, 1] <= seen]
+    both = set(a[:, 0].tolist()) & set(b[:, 0].tolist())
+    own = [{h for row in x.tolist() if row[0] not in both for h in row[1:]} for x in (a, b)]
+    return len(own[0] & own[1]) >= COPIED_PART * min(map(len, own))
 
 
-def recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
-    """leaf of the templates in ``lines`` (leaf, signature, one row per document and leaf) that recur."""
-    by_signature = lines.groupBy("leaf", "signature").agg(F.count("*").alias("n"))
-    return by_signature.groupBy("leaf").agg(F.count("*").alias("signatures"), F.sum("n").alias("documents")).where(
-        (F.col("signatures") >= min_documents) & (2 * F.col("signatures") > F.col("documents"))).select("leaf")
+def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Templates of each text, their lengths, and its sketch."""
+    for texts in batches:
+        rows = []
+        for text in texts:
+            _, leaf, length, starts, masked = templates(text)
+            leaves, at = np.unique(leaf, return_index=True)
+            rows.append((leaves, length[at].astype("i4"), sketch(leaf, starts, masked) if len(leaf) else b""))
+        yield pd.DataFrame(rows, columns=["leaves", "lengths", "sketch"])
+
+
+def different(sketches: pd.Series, enough: pd.Series) -> pd.Series:
+    """Sketches of documents of which none is a copy of another, up to ``enough``."""
+    out = []
+    for group, limit in zip(sketches, enough):
+        found: list[tuple[bytes, np.ndarray]] = []
+        for raw in sorted(group) if group is not None else ():
+            rows = np.frombuffer(raw, "u4").reshape(-1, 1 + LINE_HASHES)
+            if not any(are_copies(rows, other) for _, other in found):
+                found.append((raw, rows))
+                if len(found) >= limit:
+                    break
+        out.append([raw for raw, _ in found])
+    return pd.Series(out)
+
+
+def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+    """Texts without the lines of the ``dropped`` templates, and the number of those lines."""
+    out = []
+    for text, leaves in zip(texts, dropped):
+        if text is None:
+            out.append((None, 0))
+            continue
+        line, leaf, *_ = templates(text)
+        gone = set(line[np.isin(leaf, leaves)].tolist())
+        out.append(("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone), len(gone)))
+    return pd.DataFrame(out, columns=["text", "n"])
+
+
+def recurring_templates(documents: DataFrame, enough: Column) -> DataFrame:
+    """leaf of the templates in ``documents`` (leaves, lengths, sketch) that ``enough`` different ones hold.
+
+    ``enough`` is an expression of the template's ``length``; null: never.
+    """
+    compared = F.pandas_udf(different, "array<binary>")
+    lines = documents.dropDuplicates(["sketch", "leaves"]).select(
+        "sketch", F.explode(F.arrays_zip("leaves", "lengths")).alias("x")).select("sketch", "x.leaves", "x.lengths")
+    lines = lines.withColumnsRenamed({"leaves": "leaf", "lengths": "length"})
+    often = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("length").alias("length")).withColumn(
+        "enough", enough.cast("int")).where("n >= enough").select("leaf", "n", "enough")
+    part = F.pmod(F.xxhash64("sketch"), F.ceil(F.col("n") / COMPARED))
+    parts = lines.join(often, "leaf").groupBy("leaf", "enough", part.alias("part")).agg(
+        F.collect_set("sketch").alias("sketches")).select("leaf", "enough", compared("sketches", "enough").alias("found"))
+    merged = parts.groupBy("leaf", "enough").agg(
+        F.max(F.size("found")).alias("most"), F.count("*").alias("parts"), F.flatten(F.collect_list("found")).alias("found"))
+    open_ones = F.when((F.col("parts") > 1) & (F.col("most") < F.col("enough")), F.col("found"))
+    return merged.select("leaf", "enough", "most", F.size(compared(open_ones, "enough")).alias("together")).where(
+        F.greatest("most", "together") >= F.col("enough")).select("leaf")
 
 
 def drop_boilerplate(documents: DataFrame, min_documents: int = 10, min_words: int = 3) -> DataFrame:
-    """``documents`` (doc_id, text, ...) without the lines whose template recurs across documents.
+    """``documents`` (doc_id, text, ...) without the lines whose template recurs in different documents.
 
     Adds n_dropped, the number of dropped lines; all other columns and all rows stay.  Templates
     of fewer than ``min_words`` words stay, since short lines recur by chance.  A null text stays null.
     """
+    shared_root(documents.sparkSession)
     columns = [c for c in documents.columns if c not in ("text", "n_dropped")]
     rows = documents.select(F.struct(*columns).alias("kept"), "text", *key_columns())
-    leaves = F.array_compact(F.array_distinct(parsed_lines(F.col("text"), min_words)["leaf"]))
-    marked = documents.where("text is not null").select(*key_columns(), leaves.alias("leaves"))
-    lines = marked.select(*KEY, F.array_min("leaves").alias("signature"), F.explode("leaves").alias("leaf"))
-    recurring = recurring_templates(lines, min_documents)
-    dropped = lines.join(recurring, "leaf").groupBy(*KEY).agg(F.collect_set("leaf").alias("dropped"))
-    parsed = rows.join(dropped, KEY, "left").withColumn(
-        "lines", F.when(F.col("dropped").isNotNull(), parsed_lines(F.col("text"), min_words)))
-    stays = F.filter("lines", lambda x: x["leaf"].isNull() | ~F.array_contains("dropped", x["leaf"]))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(stays["line"], "\n"))
-    gone = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("lines") - F.size(stays))
+    described_as = F.pandas_udf(described, "leaves array<long>, lengths array<int>, sketch binary")
+    marked = documents.where("text is not null").select(*key_columns(), described_as("text").alias("d")).select(
+        *KEY, "d.*").where("size(leaves) > 0").checkpoint()
+    recurring = recurring_templates(marked, F.when(F.col("length") >= min_words, min_documents))
+    dropped = marked.select(*KEY, F.explode("leaves").alias("leaf")).join(recurring, "leaf").groupBy(*KEY).agg(
+        F.collect_set("leaf").alias("dropped"))
+    held = F.col("dropped").isNotNull()
+    rest = F.pandas_udf(without_lines, "text string, n long")(F.when(held, F.col("text")), "dropped")
+    parsed = rows.join(dropped, KEY, "left").withColumn("rest", rest)
+    text = F.when(held, F.col("rest.text")).otherwise(F.col("text"))
     whole = [text.alias("text") if c == "text" else F.col("kept")[c].alias(c)
              for c in documents.columns if c != "n_dropped"]
-    return parsed.select(*whole, gone.cast("long").alias("n_dropped"))
+    return parsed.select(*whole, F.coalesce("rest.n", F.lit(0)).cast("long").alias("n_dropped"))
