@@ -134,6 +134,15 @@ def test_every_shared_line_goes_whatever_its_hash(spark):
     assert {r.doc_id: r.text for r in found} == {100 * k + i: line for (k, i), line in own.items()}
 
 
+def test_a_group_of_copies_does_not_keep_a_shared_line(spark):
+    rng = random.Random(10)
+    footer, line = prose(rng), prose(rng, 30)
+    edited = [" ".join(w if k != i % 30 else prose(rng, 1) for k, w in enumerate(line.split())) for i in range(40)]
+    bodies = [prose(rng) for _ in range(12)] + edited + [line] * 40
+    found = boilerplate.drop_boilerplate(documents(spark, [(i, f"{b}\n{footer}") for i, b in enumerate(bodies)])).collect()
+    assert {r.doc_id: r.text for r in found} == dict(enumerate(bodies))
+
+
 def test_licences_by_canonical_text(spark):
     mit = licences.KNOWN[0][1]
     texts = [(1, "Copyright (c) 2020 Someone\n" + mit.upper().replace("\n", " \n")), (2, "intro\nReleased under the MIT licence"),
