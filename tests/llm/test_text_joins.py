@@ -143,6 +143,15 @@ def test_a_group_of_copies_does_not_keep_a_shared_line(spark):
     assert {r.doc_id: r.text for r in found} == dict(enumerate(bodies))
 
 
+def test_shorter_lines_need_more_documents(spark):
+    rng = random.Random(11)
+    passage, phrase = prose(rng, 25), prose(rng, 5)
+    texts = [(i, prose(rng), [passage] * (i < 2) + [phrase] * (i < 5) + ["Menu"] * (i < 40)) for i in range(45)]
+    found = boilerplate.drop_boilerplate(documents(spark, [(i, "\n".join([own, "", *more])) for i, own, more in texts]))
+    assert {r.doc_id: r.text for r in found.collect()} == {
+        i: "\n".join([own, ""] + [phrase] * (i < 5)) for i, own, _ in texts}
+
+
 def test_licences_by_canonical_text(spark):
     mit = licences.KNOWN[0][1]
     texts = [(1, "Copyright (c) 2020 Someone\n" + mit.upper().replace("\n", " \n")), (2, "intro\nReleased under the MIT licence"),

@@ -30,6 +30,8 @@ RUN = 3
 LINE_HASHES, SKETCH_LINES = 8, 64
 #: Copies share at least this part of the hashes of lines that only one of them holds.
 COPIED_PART = 0.2
+#: Words that recur by chance no more: a template's length times the documents it needs.
+CHANCE_WORDS = 30
 #: Sketches that are compared in one go.
 COMPARED = 256
 
@@ -140,7 +142,7 @@ def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
 def recurring_templates(documents: DataFrame, enough: Column) -> DataFrame:
     """leaf of the templates in ``documents`` (leaves, lengths, sketch) that ``enough`` different ones hold.
 
-    ``enough`` is an expression of the template's ``length``; null: never.
+    ``enough`` is an expression of the template's ``length``.
     """
     compared = F.pandas_udf(different, "array<binary>")
     lines = documents.dropDuplicates(["sketch", "leaves"]).select(
@@ -158,11 +160,12 @@ def recurring_templates(documents: DataFrame, enough: Column) -> DataFrame:
         F.greatest("most", "together") >= F.col("enough")).select("leaf")
 
 
-def drop_boilerplate(documents: DataFrame, min_documents: int = 10, min_words: int = 3) -> DataFrame:
+def drop_boilerplate(documents: DataFrame, chance_words: int = CHANCE_WORDS) -> DataFrame:
     """``documents`` (doc_id, text, ...) without the lines whose template recurs in different documents.
 
-    Adds n_dropped, the number of dropped lines; all other columns and all rows stay.  Templates
-    of fewer than ``min_words`` words stay, since short lines recur by chance.  A null text stays null.
+    Adds n_dropped, the number of dropped lines; all other columns and all rows stay.  Short lines
+    recur by chance, so a template of n words has to be in ``chance_words`` / n different documents,
+    and in two at least.  Lines without words part paragraphs and stay.  A null text stays null.
     """
     shared_root(documents.sparkSession)
     columns = [c for c in documents.columns if c not in ("text", "n_dropped")]
@@ -170,7 +173,7 @@ def drop_boilerplate(documents: DataFrame, min_documents: int = 10, min_words: i
     described_as = F.pandas_udf(described, "leaves array<long>, lengths array<int>, sketch binary")
     marked = documents.where("text is not null").select(*key_columns(), described_as("text").alias("d")).select(
         *KEY, "d.*").where("size(leaves) > 0").checkpoint()
-    recurring = recurring_templates(marked, F.when(F.col("length") >= min_words, min_documents))
+    recurring = recurring_templates(marked, F.greatest(F.lit(2), F.ceil(chance_words / F.col("length"))))
     dropped = marked.select(*KEY, F.explode("leaves").alias("leaf")).join(recurring, "leaf").groupBy(*KEY).agg(
         F.collect_set("leaf").alias("dropped"))
     held = F.col("dropped").isNotNull()
