@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -161,6 +162,19 @@ def test_licences_by_canonical_text(spark):
         (1, "MIT", ()), (2, None, ("MIT",)), (3, None, ()), (4, None, ()), (5, None, ()), (5, None, ())])
 
 
+def test_whole_licences_with_and_without_headings(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    whole = {f.stem: f.read_text() for f in folder.iterdir()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(whole)
+    mit = licences.KNOWN[0][1].split("\n\n", 1)[1]
+    gpl, apache, bsd = whole["GPL-3.0"], whole["Apache-2.0"], whole["BSD-3-Clause"]
+    texts = [*whole.items(), ("MIT", mit), ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n{mit}"),
+             ("GPL-3.0", gpl[gpl.index("Preamble"):]), ("Apache-2.0", apache[:apache.index("APPENDIX")]),
+             ("BSD-3-Clause", bsd[bsd.index("Redistribution"):]), (None, gpl[:5000])]
+    found = licences.scan_licences(documents(spark, [(i, t) for i, (_, t) in enumerate(texts)]), licences.known_licences(spark))
+    assert {r.doc_id: r.licence for r in found.collect()} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(12, 16))

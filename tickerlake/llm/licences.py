@@ -2,12 +2,15 @@
 
 The canonical form has no spaces, punctuation or copyright lines, A-Z in lower case, and one
 spelling for words that licences spell in several ways.  Texts with the same canonical form as
-a known licence are that licence.
+a known licence are that licence.  Licences are known with and without their heading, preamble
+and appendix, as they are often copied without them.
 """
 
 from __future__ import annotations
 
+import re
 import string
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +59,39 @@ KNOWN = [
 ]
 
 
+#: Other headings under which a text is known.
+HEADINGS = {
+    "MIT": ["The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "BSD License", "New BSD License"],
+}
+#: Where a text may begin if its heading or preamble is left out, and end if its appendix is.
+BEGINNINGS = re.compile(
+    r"^\s*(?:Permission (?:is hereby granted|to use, copy)|Redistribution and use in|All rights reserved\.$|Preamble$|"
+    r"0\. PREAMBLE|1\. Definitions|TERMS AND CONDITIONS|Statement of Purpose|This version of the GNU Lesser)", re.M)
+ENDINGS = re.compile(
+    r"^\s*(?:END OF TERMS AND CONDITIONS$|(?:Appendix: )?How to apply |ADDENDUM: How to use|Exhibit A -)", re.M | re.I)
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """(name, text) of ``KNOWN`` and of the stored texts, in all forms in which they are known."""
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+              for f in files("tickerlake.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    found = set(KNOWN)
+    for name, text in KNOWN + stored:
+        begins = [m.start() for m in BEGINNINGS.finditer(text) if m.start() < len(text) // 2]
+        ends = [m.start() for m in ENDINGS.finditer(text) if m.start() > len(text) // 2]
+        forms = {text[i:j] for i in [0, *begins] for j in [len(text), *ends] if text[i:j].count(" ") > 50}
+        if name.startswith("BSD"):
+            forms |= {re.sub(r"(?m)^All rights reserved\.$", "", form) for form in forms}
+            forms |= {re.sub(r"(?m)^[0-9]\. ", "* ", form) for form in forms}
+        bare = [form for form in forms if begins and not form.startswith(text[:begins[0]] or " ")]
+        found |= {(name, form) for form in forms}
+        found |= {(name, f"{heading}\n\n{form}") for heading in HEADINGS.get(name, ()) for form in bare}
+    return sorted(found)
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical form of each line of a text; copyright lines and lines without words are empty."""
     def form(line: Column) -> Column:
@@ -70,8 +106,8 @@ def canonical_lines(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """licence, digest of (name, text) pairs, ``KNOWN`` unless given."""
-    rows = spark.createDataFrame(KNOWN if texts is None else texts, "licence string, wording string")
+    """licence, digest of (name, text) pairs, ``licence_texts`` unless given."""
+    rows = spark.createDataFrame(licence_texts() if texts is None else texts, "licence string, wording string")
     forms = rows.select("licence", F.array_join(canonical_lines(F.col("wording")), "").alias("form"))
     return forms.where("form != ''").select("licence", F.sha2("form", 256).alias("digest")).distinct()
 
