@@ -50,11 +50,11 @@ def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     turns = np.diff(inside)
     first, stop = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
     up, down = powers(len(raw) + 1)
-    sums, digits = np.zeros(len(raw) + 1, "u8"), np.zeros(len(raw) + 1, "i8")
+    sums, digits = np.zeros(len(raw) + 1, "u8"), np.flatnonzero(_DIGIT[raw])
     np.cumsum(_BYTE_CODES[raw] * up[:len(raw)], out=sums[1:])
-    np.cumsum(_DIGIT[raw], out=digits[1:])
     each = mixed((sums[stop] - sums[first]) * down[first] + (stop - first).astype("u8"))
-    return each, digits[stop] > digits[first], np.searchsorted(np.flatnonzero(raw == 10), first)
+    variable = np.searchsorted(digits, stop) > np.searchsorted(digits, first) if len(digits) else np.zeros(len(each), bool)
+    return each, variable, np.searchsorted(np.flatnonzero(raw == 10), first)
 
 
 def templates(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,15 +77,14 @@ def sketch(leaf: np.ndarray, starts: np.ndarray, masked: np.ndarray) -> bytes:
     runs = np.zeros(len(masked), "u8")
     for k in range(RUN):
         runs = runs * _STEP + padded[k:k + len(masked)]
-    runs = (mixed(runs) >> np.uint64(32)).astype("u4")
     line = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(masked)))
-    order = np.lexsort((runs, line))
+    runs = np.sort((line.astype("u8") << np.uint64(32)) | (mixed(runs) >> np.uint64(32))).astype("u4")
     place = np.arange(len(masked)) - starts[line]
     kept = place < LINE_HASHES
     rows = np.zeros((len(starts), 1 + LINE_HASHES), "u4")
     rows[:, 0] = leaf.view("u8") >> np.uint64(32)
-    rows[:, 1:] = runs[order][starts][:, None]
-    rows[line[kept], 1 + place[kept]] = runs[order][kept]
+    rows[:, 1:] = runs[starts][:, None]
+    rows[line[kept], 1 + place[kept]] = runs[kept]
     rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
     return rows[np.argsort(rows[:, 1], kind="stable")[:SKETCH_LINES]].tobytes()
 
