@@ -150,7 +150,9 @@ def recurring_templates(documents: DataFrame, enough: Column) -> DataFrame:
     often = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("length").alias("length")).withColumn(
         "enough", enough.cast("int")).where("n >= enough").select("leaf", "n", "enough")
     part = F.pmod(F.xxhash64("sketch"), F.ceil(F.col("n") / COMPARED))
-    parts = lines.join(often, "leaf").groupBy("leaf", "enough", part.alias("part")).agg(
+    # Dealt out anew: the join leaves all rows of a template in one task.
+    parts = lines.join(often, "leaf").withColumn("part", part).repartition("leaf", "enough", "part").groupBy(
+        "leaf", "enough", "part").agg(
         F.collect_set("sketch").alias("sketches")).select("leaf", "enough", compared("sketches", "enough").alias("found"))
     merged = parts.groupBy("leaf", "enough").agg(
         F.max(F.size("found")).alias("most"), F.count("*").alias("parts"), F.flatten(F.collect_list("found")).alias("found"))
