@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import benchmarks, boilerplate, language, licences, near_texts, near_vectors, pieces, private_data, quality, repeated_bytes
+from tickerlake.llm import benchmarks, boilerplate, exact_copies, language, licences, near_texts, near_vectors, pieces, private_data, quality, ranked_search, repeated_bytes, word_runs
 from tickerlake.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -95,3 +95,29 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine similarity of 0.95 or more; one of each group is kept."""
     found = near_vectors.near_vectors(read_table(spark, folder, "embeddings"), similarity=0.95)
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The row that stays for each document, the number of its exact copies, and a digest of its text."""
+    return exact_copies.mark_copies(read_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of words per document, the longest one, and digests of all runs and of the text without repetitions."""
+    found = documents.select("doc_id", word_runs.find_runs(F.col("text")).alias("f")).select("doc_id", "f.*")
+    # The longest run, of equal ones the first, of those the one with the least period.
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    longest = found.select("*", F.array_max(order).alias("top")).select(
+        "doc_id", "runs", "collapsed", (-F.col("top")["col2"]).alias("start"), F.col("top")["length"].alias("length"),
+        (-F.col("top")["col3"]).alias("period"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return longest.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+                          F.floor(1000 * F.col("length") / F.col("period")).alias("exponent_milli"),
+                          F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                          F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), size=50)
