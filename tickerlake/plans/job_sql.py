@@ -6,6 +6,7 @@ name; the jobs never execute this SQL.
 
 from tickerlake.plans.report_sql import (BOARD_NUMERIC_EARLIEST_SQL, BOARD_RATIO_SQL,
                                          FACT_STOCKS_SQL)
+from tickerlake.plans.warehouse_sql import CUSTOMER_ORDERS_STATUS_SQL, DIM_CUSTOMERS_SQL
 
 # The numeric board published from the reloaded bar and company tables.
 PUBLISH_RANKED_VIEWS_SQL = BOARD_NUMERIC_EARLIEST_SQL
@@ -94,3 +95,15 @@ SELECT resp_id, pos, item->>'$.ticker' AS id, item->>'$.ticker' AS ticker,
          AS createdtime
 FROM items WHERE endpoint = 'companies'
 """
+
+# Rows of each published table and view.
+PUBLISH_CATALOG_SQL = f"""
+SELECT 'dim_stocks' AS name, 'table' AS kind, count(*) AS n_rows FROM bar_docs
+UNION ALL SELECT 'dim_companies', 'table', count(*) FROM company_docs
+UNION ALL SELECT 'fact_stocks', 'table', count(*) FROM ({FACT_STOCKS_SQL})
+UNION ALL SELECT 'fact_orders', 'table', count(*) FROM shop_orders
+UNION ALL SELECT 'dim_customers', 'table', count(*) FROM ({DIM_CUSTOMERS_SQL})
+UNION ALL SELECT 'stock_view', 'view', count(*) FROM ({FACT_STOCKS_SQL})
+UNION ALL SELECT 'last_stock_view', 'view', count(*) FROM ({BOARD_NUMERIC_EARLIEST_SQL})
+UNION ALL SELECT 'customer_orders_status', 'view', count(*) FROM ({CUSTOMER_ORDERS_STATUS_SQL})
+"""

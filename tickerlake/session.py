@@ -94,3 +94,8 @@ def work_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """The one folder under the shared root for results that later runs and sessions find again."""
+    return f"{shared_root(spark)}/tickerlake/kept/{name}"
