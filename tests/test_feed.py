@@ -2,12 +2,16 @@
 
 import math
 import os
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import feed_model
 from tickerlake.plans import jobs, reports, stream_reports
-from tickerlake.sources.tables import bar_docs
+from tickerlake.sources.tables import bar_docs, feed_records
+from tickerlake.streaming import candles
+from tickerlake.streaming.feed_jobs import publish_feed
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -62,28 +66,53 @@ def test_resume_equals_one_run(spark, folder):
         sorted(map(tuple, one_run.select(*cols).collect()), key=repr)
 
 
-def test_stream_append_join_counts(spark, folder):
-    """Row count is the sum over tickers of bar versions times company
-    versions, and every pair is distinct."""
-    rows = feed_model.distinct(feed_model.feed_rows(folder))
-    bars, comps = {}, {}
-    for rec in rows:
+def test_stream_append_join(spark, folder):
+    """Every bar version is paired with every company version of its ticker, once."""
+    bars, companies = [], defaultdict(list)
+    for rec in feed_model.distinct(feed_model.feed_rows(folder)):
         pairs = feed_model.parse_pairs(rec["payload"])
-        if pairs is None:
+        if pairs is None or feed_model.lookup(pairs, "ticker")[1] is None:
             continue
-        topic = rec["topic"].lower()
-        ticker = feed_model.lookup(pairs, "ticker")[1]
-        if ticker is None:
+        if rec["topic"].lower() == "market.bars":
+            bars.append((rec, feed_model.typed_bar(pairs)))
+        elif rec["topic"].lower() == "market.companies":
+            companies[feed_model.lookup(pairs, "ticker")[1]].append((rec, feed_model.lookup(pairs, "name")[1]))
+    want = Counter((b["shard"], b["msg_offset"], c["shard"], c["msg_offset"], b["msg_time"].replace(tzinfo=None),
+                    bar["id"], bar["ticker"], repr(bar["close"]), name)
+                   for b, bar in bars for c, name in companies[bar["ticker"]])
+    found = stream_reports.stream_append_join(spark, folder).select(
+        "bar_shard", "bar_offset", "company_shard", "company_offset", "event_time", "id", "ticker", "close", "name")
+    assert Counter((*r[:7], repr(r.close), r.name) for r in found.collect()) == want
+
+
+def expected_candles(rows):
+    quotes = defaultdict(list)
+    for rec in feed_model.distinct(rows):
+        pairs = feed_model.parse_pairs(rec["payload"])
+        if pairs is None or rec["topic"].lower() not in feed_model.BAR_TOPICS:
             continue
-        if topic == "market.bars":
-            bars[ticker] = bars.get(ticker, 0) + 1
-        elif topic == "market.companies":
-            comps[ticker] = comps.get(ticker, 0) + 1
-    want = sum(n * comps.get(t, 0) for t, n in bars.items())
-    df = stream_reports.stream_append_join(spark, folder)
-    key = ["bar_shard", "bar_offset", "company_shard", "company_offset"]
-    assert df.count() == want
-    assert df.select(*key).distinct().count() == want
+        bar, at = feed_model.typed_bar(pairs), rec["msg_time"].replace(tzinfo=None)
+        if None not in (bar["id"], bar["ticker"], bar["close"]) and bar["date"] == str(at.date()):
+            quotes[bar["ticker"], at.replace(minute=0, second=0, microsecond=0)].append(
+                (at, rec["shard"], rec["msg_offset"], rec["topic"], bar["close"]))
+    return sorted((*key, min(q)[4], max(x[4] for x in q), min(x[4] for x in q), max(q)[4], len(q)) for key, q in quotes.items())
+
+
+def test_hourly_candles(spark, folder):
+    found = stream_reports.stream_hourly_candles(spark, folder).select(
+        "ticker", "hour_start", "open", "high", "low", "close", "quotes")
+    assert sorted(map(tuple, found.collect())) == expected_candles(feed_model.feed_rows(folder))
+
+
+def test_candles_survive_restarts_and_late_copies(spark, sf001, tmp_path):
+    """The feed arrives in six files out of order, two each run, then some of it again."""
+    feed, want = feed_records(spark, sf001), expected_candles(feed_model.feed_rows(sf001))
+    for run in range(4):
+        part = feed.where(F.pmod(F.xxhash64("msg_offset"), F.lit(3)) == run % 3)
+        publish_feed(part, f"{tmp_path}/topic", 2)
+        query = candles.stream_hourly_candles(spark, f"{tmp_path}/topic", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+    assert sorted(map(tuple, candles.hourly_candles(spark, f"{tmp_path}/out").collect())) == want
 
 
 def _rows_by(df, key):

@@ -13,7 +13,7 @@ from tickerlake.sources.files import read_csv
 from tickerlake.sources.tables import bar_docs, company_docs
 from tickerlake.schemas import FEED
 from tickerlake.streaming import feed_jobs
-from tickerlake.streaming.tables import KeyedTable
+from tickerlake.streaming.tables import ChangedRows
 
 
 def rows(df):
@@ -37,16 +37,30 @@ def test_unreadable_csv_cell_fails_the_load(spark, tmp_path):
 
 
 def test_replayed_batch_leaves_the_table_unchanged(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/t", "id", ["at"])
-    for batch, at in ((0, 1), (1, 2), (1, 2)):
-        table.upsert(spark.createDataFrame([Row(id="a", at=at), Row(id=f"b{batch}", at=at)]), batch)
-    assert rows(table.current().select("id", "at")) == rows(
-        spark.createDataFrame([Row(id="a", at=2), Row(id="b0", at=1), Row(id="b1", at=2)]))
+    table = ChangedRows(spark, f"{tmp_path}/t", "id string, at long", "id", ["at"])
+    assert table.current().collect() == []
+    for batch, at in ((0, 2), (1, 1), (1, 1)):
+        table.add(spark.createDataFrame([Row(id="a", at=at), Row(id=f"b{batch}", at=at), Row(id=None, at=9)],
+                                        table.schema), ("query", batch))
+    assert table.rows().count() == 4
+    assert rows(table.current()) == rows(spark.createDataFrame(
+        [Row(id="a", at=2), Row(id="b0", at=2), Row(id="b1", at=1)]))
+
+
+def test_a_batch_writes_only_its_changes(spark, tmp_path):
+    topic, out, step = f"{tmp_path}/topic", f"{tmp_path}/out", 0
+    for bars in ([(k, f"T{k}_2025-09-01", f"T{k}", 5) for k in range(50)], [(60, "T3_2025-09-01", "T3", 6)]):
+        publish_bars(spark, topic, *bars)
+        feed_jobs.run(feed_jobs.stream_latest_bars(spark, topic, out, f"{tmp_path}/checkpoint"))
+        added = feed_jobs.current_bars(spark, out).named().where(F.col("batch") == step)
+        assert added.count() == len(bars)
+        step += 1
+    assert feed_jobs.current_bars(spark, out).current().where("close = 6").count() == 1
 
 
 def publish_bars(spark, topic, *bars):
     """Made-up bar records (offset, id, ticker, close), the date being part of the id."""
-    records = [("market.bars", 0, at, bar, datetime(2025, 9, 1, 10, at), json.dumps(
+    records = [("market.bars", 0, at, bar, datetime(2025, 9, 1, 10 + at // 60, at % 60), json.dumps(
         {"id": bar, "ticker": ticker, "date": bar[-10:], "close": close})) for at, bar, ticker, close in bars]
     feed_jobs.publish_feed(spark.createDataFrame(records, FEED), topic, 1)
 
@@ -58,9 +72,9 @@ def test_stream_board_follows_a_bar_to_its_new_ticker(spark, tmp_path):
     step()
     publish_bars(spark, topic, (4, "AAA_2025-09-03", "aaa", 9))
     step()
-    board = KeyedTable(spark, f"{out}/board", "ticker").current()
-    current = KeyedTable(spark, f"{out}/bars", "id").current()
-    assert rows(board) == rows(feed_jobs.board_rows(current))
+    board = feed_jobs.current_board(spark, out)
+    current = feed_jobs.current_bars(spark, f"{out}/bars").current()
+    assert rows(board) == rows(feed_jobs.board_rows(current).select(*board.columns))
     assert [tuple(r) for r in board.select("ticker", "id", "prev_id").collect()] == [("AAA", "AAA_2025-09-02", "AAA_2025-09-01")]
 
 
@@ -68,7 +82,7 @@ def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
     for k, ticker in enumerate("AB"):
         publish_bars(spark, f"{tmp_path}/topic{k}", (k, f"{ticker}_2025-09-01", ticker, 5))
         feed_jobs.run(feed_jobs.stream_latest_bars(spark, f"{tmp_path}/topic{k}", f"{tmp_path}/bars", f"{tmp_path}/checkpoint{k}"))
-    table = KeyedTable(spark, f"{tmp_path}/bars", "id")
+    table = feed_jobs.current_bars(spark, f"{tmp_path}/bars")
     assert [r.ticker for r in table.current().orderBy("ticker").collect()] == ["A", "B"]
 
 

@@ -6,11 +6,13 @@ fresh folder in the shared work area, so reruns never read what they write.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.functions.dates import literal_local_stamp
 from tickerlake.operators import boards, joins, quality, rankings, upserts, warehouse
 from tickerlake.operators.records import merge_bar_company_json as merge_json
 from tickerlake.operators.records import validate_bars
@@ -19,7 +21,7 @@ from tickerlake.session import work_folder
 from tickerlake.sources import api, files, topics
 from tickerlake.sources.feed import latest_bars
 from tickerlake.sources.tables import bar_docs, company_docs, feed_records, read_table
-from tickerlake.streaming.tables import KeyedTable, latest_by
+from tickerlake.streaming.tables import AppendedRows, latest_by
 
 log = logging.getLogger(__name__)
 
@@ -135,23 +137,22 @@ def refresh_board(spark: SparkSession, bars: DataFrame, companies: DataFrame, as
     """Merge the two-decimal board into the enriched table and copy the
     inputs to the warehouse.
 
-    The enriched table holds every current fact row, with the board fields set
-    by ``(id, ticker, name)``; rows that have left the board keep theirs from
-    earlier runs.  Running it again changes nothing, and new bars are added.
-    The warehouse copies replace earlier copies."""
+    Each run adds its board rows to those posted before, and the enriched table holds every current
+    fact row with the board fields posted last for its ``(id, ticker, name)``.  Rows that have left
+    the board so keep theirs.  A run with the same posting time replaces that run's rows, so running
+    it again changes nothing.  The warehouse copies replace earlier copies."""
     keys = ["id", "ticker", "name"]
-    enriched = KeyedTable(spark, enriched_root, keys)
-    board = boards.board_ratio(bars, companies, as_of).select(*keys, *BOARD_FIELDS)
-    stored = enriched.current()
-    if stored is not None:
-        earlier = stored.where("postdate is not null").select(*keys, *BOARD_FIELDS).distinct()
-        board = board.unionByName(earlier.join(board.select(*keys), keys, "left_anti"))
+    posted = AppendedRows(spark, f"{enriched_root}/posted", ", ".join(f"{k} string" for k in keys)
+                          + ", change double, changeval string, changepercent string, postdate string")
+    posting = int(re.sub(r"\D", "", literal_local_stamp(as_of)))
+    posted.add(boards.board_ratio(bars, companies, as_of).select(*keys, *BOARD_FIELDS), ("board", posting))
+    last = posted.named().groupBy(*keys).agg(F.max("batch").alias("batch"))
+    board = posted.named().join(last, [*keys, "batch"]).select(*keys, *BOARD_FIELDS)
     merged = upserts.upsert_fields(joins.fact_stocks(bars, companies), board, keys, BOARD_FIELDS)
-    version = (enriched.version() or 0) + 1
-    enriched.replace(merged, version)
+    merged.write.mode("overwrite").parquet(f"{enriched_root}/table")
     bars.write.mode("overwrite").parquet(f"{warehouse_root}/stock")
     companies.write.mode("overwrite").parquet(f"{warehouse_root}/company")
-    return enriched.current()
+    return spark.read.parquet(f"{enriched_root}/table")
 
 
 def refresh_board_merge(spark: SparkSession, base: str) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Keyed tables that stream jobs upsert into, one micro-batch at a time.
-
-Plain Parquet has no MERGE, so a keyed table is a folder of versions; each
-micro-batch writes one new complete version computed from the previous one
-and the batch's changes, and readers take the newest version whose
-``_SUCCESS`` marker exists.  A version is named by its place in the table and
-by the query and batch that wrote it: a batch replayed after a failure
-rewrites its own version from the same inputs, while a query that starts
-from a new checkpoint, and counts its batches from 0 again, adds to what is
-there.  Each version is read back from files, so lineage never grows.
+"""Tables that stream jobs keep up to date, one micro-batch at a time.
+
+A micro-batch adds the rows that it changed, in a folder named by the query and the batch, and never
+touches what is there.  Readers take the newest row of each key.  A batch that is replayed after a
+failure writes its own folder again, and a query that starts from a new checkpoint, and counts its
+batches from 0 again, adds to what is there.
 """
 
 from __future__ import annotations
@@ -16,35 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
-    return fs.exists(jpath)
-
-
-def writing_query(batch: DataFrame) -> str:
-    """The id of the streaming query that hands over ``batch``, kept over restarts from its checkpoint."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folder names of the versions at ``root`` whose write completed, oldest first."""
-    fs, jpath, jvm = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(name)
-    return sorted(out)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
 def latest_by(df: DataFrame, key: list[str], order: Column) -> DataFrame:
@@ -56,82 +27,60 @@ def latest_by(df: DataFrame, key: list[str], order: Column) -> DataFrame:
             .select(*key, *[F.col("_w")[c].alias(c) for c in others]))
 
 
-class KeyedTable:
-    """A table keyed by ``key``, upserted by micro-batches.
+def batch_name(batch: DataFrame, number: int) -> tuple[str, int]:
+    """The streaming query that hands over ``batch``, kept over restarts from its checkpoint, and the batch's number."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none", number
+
+
+class AppendedRows:
+    """Rows with the columns of ``schema`` that micro-batches add under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    With ``order`` columns, a row replaces the stored row of its key only
-    when its order is greater, so a late record never restores an older
-    value.  Without ``order``, an update replaces every stored row of its key.
-    Updates always replace whole rows: fields they lack become null.
+    def add(self, rows: DataFrame, name: tuple[str, int]) -> None:
+        """Add the ``rows`` of a batch, once however often the batch is replayed."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/query={name[0]}/batch={name[1]}")
+
+    def named(self) -> DataFrame:
+        """All rows with the ``query`` and ``batch`` that added them."""
+        schema = f"{self.schema}, query string, batch long"
+        if not exists(self.spark, self.root):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.root)
+
+    def rows(self) -> DataFrame:
+        return self.named().drop("query", "batch")
+
+    def rows_of(self, name: tuple[str, int]) -> DataFrame:
+        """The rows that one batch added."""
+        return self.named().where((F.col("query") == name[0]) & (F.col("batch") == name[1])).drop("query", "batch")
+
+    def before(self, name: tuple[str, int]) -> DataFrame:
+        """All rows but those of one batch."""
+        return self.named().where((F.col("query") != name[0]) | (F.col("batch") != name[1])).drop("query", "batch")
+
+    def batches(self) -> int:
+        return self.named().select("query", "batch").distinct().count()
+
+
+class ChangedRows(AppendedRows):
+    """A table of which micro-batches add changed rows; the row of a key with the greatest ``order`` counts.
+
+    A late record therefore never restores an older value.  Rows replace each other as a whole:
+    fields that the newer one lacks become null.  Rows without a key are left out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str | list[str],
-                 order: list[str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = [key] if isinstance(key, str) else list(key)
-        self.order = list(order) if order else None
-
-    def _read(self, names: list[str]) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.root}/{names[-1]}") if names else None
-
-    def _earlier(self, batch: int, query: str) -> list[str]:
-        """Versions but the newest one if this very batch wrote it."""
-        names = committed_versions(self.spark, self.root)
-        return names[:-1] if names and names[-1].endswith(f"-{batch}.{query}") else names
-
-    def _write(self, rows: DataFrame, batch: int, query: str) -> None:
-        earlier = self._earlier(batch, query)
-        place = _place(earlier[-1]) + 1 if earlier else 1
-        rows.write.mode("overwrite").parquet(f"{self.root}/v={place:012d}-{batch}.{query}")
-
-    def version(self) -> int | None:
-        names = committed_versions(self.spark, self.root)
-        return _place(names[-1]) if names else None
-
-    def current(self) -> DataFrame | None:
-        """The newest complete version, or None before the first write."""
-        return self._read(committed_versions(self.spark, self.root))
-
-    def before(self, batch: int, query: str = "") -> DataFrame | None:
-        """The table as it was before ``batch`` of ``query``, also when that batch is replayed."""
-        return self._read(self._earlier(batch, query))
-
-    def upsert(self, updates: DataFrame, batch: int, query: str = "") -> None:
-        """Write a version from the one before ``batch`` of ``query`` and ``updates``.
-
-        A replayed batch writes its version again, so that its stateful sources are read in full."""
-        updates = updates.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key)))
-        previous = self.before(batch, query)
-        if self.order:
-            order = F.struct(*[F.col(c) for c in self.order])
-            merged = updates if previous is None else previous.unionByName(
-                updates, allowMissingColumns=True)
-            result = latest_by(merged, self.key, order)
-        else:
-            fresh = updates.dropDuplicates(self.key)
-            result = fresh if previous is None else previous.join(
-                fresh.select(*self.key), self.key, "left_anti").unionByName(
-                fresh, allowMissingColumns=True)
-        self._write(result, batch, query)
-
-    def replace(self, rows: DataFrame, batch: int, query: str = "") -> None:
-        """Write a version that holds exactly ``rows`` (a full refresh)."""
-        self._write(rows, batch, query)
-
-
-def _place(name: str) -> int:
-    return int(name.removeprefix("v=").split("-")[0])
-
-
-def append_batch(df: DataFrame, root: str, batch: int, query: str) -> None:
-    """Append a micro-batch's rows in a folder of their own; a replayed batch
-    overwrites its own folder instead of adding copies."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/query={query}/batch={batch:012d}")
-
-
-def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All rows appended under ``root`` (empty with ``schema`` when none)."""
-    if not exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).drop("query", "batch")
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, order: list[str]):
+        super().__init__(spark, root, schema)
+        self.key, self.order = key, order
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows.where(F.col(self.key).isNotNull()), [self.key], F.struct(*self.order))
+
+    def add(self, rows: DataFrame, name: tuple[str, int]) -> None:
+        columns = [field.split(" ")[0] for field in self.schema.split(", ")]
+        super().add(self.newest(rows).select(*columns), name)
+
+    def current(self) -> DataFrame:
+        return self.newest(self.rows())
