@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 
 from tests.oracle import assert_same, duck
 from tickerlake.plans import job_sql, jobs
-from tickerlake.sources import api, topics
-from tickerlake.sources.history import response_id, scan_history
+from tickerlake.sources import history, topics
 from tickerlake.sources.tables import bar_docs, table_path
 
 
@@ -46,32 +45,72 @@ def test_read_store_applies_schema_and_predicate(spark, folder):
         sorted(map(tuple, want.collect()), key=repr)
 
 
-def made_up_fetch(ticker, start, end):
-    """A stand-in market service, made up for the test: QQQ fails, ZZZ has
-    no rows, ERR raises, others return two daily bars."""
-    if ticker == "QQQ":
+def made_up_fetch(ticker, page):
+    """A stand-in market service with two pages a ticker, made up for the test: QQQ fails on its
+    second page, ZZZ has no rows, ERR raises."""
+    if ticker == "QQQ" and page == 2:
         return 429, "Too Many Requests"
     if ticker == "ERR":
         raise ConnectionError("connection reset")
     results = [] if ticker == "ZZZ" else [
-        {"ticker": ticker, "date": start, "open": 10, "high": 12, "low": 9, "close": "11.5",
-         "volume": 1000},
-        {"ticker": ticker, "date": end, "open": 11, "high": 13, "low": 10, "close": 12,
-         "volume": "2000"}]
-    return 200, json.dumps({"status": "success", "data": {"results": results}})
-
-
-def test_scan_history_with_injected_fetch(spark):
-    tickers = ["AAA", "BBB", "QQQ", "ZZZ", "ERR", "CCC"]
-    responses = scan_history(spark, tickers, "2025-10-01", "2025-10-02", made_up_fetch, batch=4)
-    rows = {r["ticker"]: r for r in responses.collect()}
-    assert set(rows) == set(tickers)
-    assert rows["QQQ"]["status"] == 429 and rows["ERR"]["status"] is None
-    assert rows["AAA"]["resp_id"] == response_id("AAA", "2025-10-01", "2025-10-02")
-    bars = api.history_bars(responses).collect()
-    assert sorted((b["id"], b["close"], b["volume"]) for b in bars) == sorted(
-        (f"{t}_{d}", c, v) for t in ("AAA", "BBB", "CCC")
-        for d, c, v in (("2025-10-01", 11.5, 1000), ("2025-10-02", 12.0, 2000)))
+        {"ticker": ticker, "date": f"2025-10-0{page}", "open": 10, "close": "11.5", "volume": "2000"},
+        {"ticker": ticker, "date": f"2025-10-2{page}", "open": 11, "close": None, "volume": 1000}]
+    return 200, json.dumps({"status": "success", "data": {"pages": 0 if ticker == "ZZZ" else 2, "results": results}})
+
+
+def test_history_from_an_injected_service(spark, tmp_path):
+    tickers = spark.createDataFrame([(t,) for t in ["AAA", "BBB", "QQQ", "ZZZ", "ERR", "AAA"]], "ticker string")
+    pages = history.fetch_pages(tickers, history.ask_service(made_up_fetch, tasks=3), str(tmp_path))
+    assert sorted(map(tuple, history.failed_tickers(pages).collect())) == [("ERR", 1, None), ("QQQ", 2, 429)]
+    bars = history.history_items(pages, "2025-10-01", "2025-10-21").collect()
+    assert sorted((b.id, b.page, b.pos, b.open, b.close, b.volume) for b in bars) == sorted(
+        row for t in ("AAA", "BBB") for row in [
+            (f"{t}_2025-10-01", 1, 1, 10.0, 11.5, 2000), (f"{t}_2025-10-02", 2, 1, 10.0, 11.5, 2000),
+            (f"{t}_2025-10-21", 1, 2, 11.0, None, 1000)])
+
+
+def number(value):
+    try:
+        return float(value)
+    except (TypeError, ValueError):
+        return None
+
+
+def results_of(answer):
+    """Result items and page count of an answer, or None for a failed one."""
+    if answer is None or answer["status"] != 200:
+        return None
+    try:
+        data = json.loads(answer["body"])["data"]
+        return (data["results"], int(data.get("pages") or 0)) if isinstance(data["results"], list) else None
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
+def test_stored_history_is_followed_page_by_page(spark, folder):
+    table = lambda name: spark.read.parquet(table_path(folder, name)).collect()
+    newest = {}
+    for answer in sorted(table("history_pages"), key=lambda r: r.page_id):
+        newest[answer["ticker"], answer["page"]] = answer
+    trending = {item["ticker"] for r in table("api_responses") if r.endpoint == "trending" and (found := results_of(r))
+                for item in found[0]}
+    want, failed = [], {}
+    for ticker in trending:
+        first = results_of(newest.get((ticker, 1)))
+        pages = range(1, max(1, first[1] if first else 1) + 1)
+        bad = [page for page in pages if results_of(newest.get((ticker, page))) is None]
+        if bad:
+            failed[ticker] = (bad[0], newest[ticker, bad[0]]["status"] if (ticker, bad[0]) in newest else None)
+            continue
+        for page in pages:
+            answer = newest[ticker, page]
+            want += [(answer["page_id"], k, page, f"{i['ticker']}_{i['date']}", i["ticker"], i["date"],
+                      *[number(i.get(c)) for c in ("open", "high", "low", "close", "volume")])
+                     for k, i in enumerate(results_of(answer)[0], 1) if "2025-06-02" <= i["date"] <= "2025-08-29"]
+    got = [tuple(r) for r in jobs.scan_history(spark, folder).collect()]
+    assert want and sorted(got, key=repr) == sorted(
+        ((*w[:10], None if w[10] is None else int(w[10])) for w in want), key=repr)
+    assert failed and {r.ticker: (r.page, r.status) for r in jobs.history_failures(spark, folder).collect()} == failed
 
 
 def test_preview_runs_on_a_stream(spark, folder, tmp_path):

@@ -15,6 +15,7 @@ QUERIES = {
     "scan_api_envelopes": jobs.scan_api_envelopes,
     "ingest_api_history": jobs.ingest_api_history,
     "normalize_companies": jobs.normalize_companies,
+    "restore_daily_dumps": jobs.restore_daily_dumps,
 }
 
 

@@ -107,3 +107,10 @@ UNION ALL SELECT 'stock_view', 'view', count(*) FROM ({FACT_STOCKS_SQL})
 UNION ALL SELECT 'last_stock_view', 'view', count(*) FROM ({BOARD_NUMERIC_EARLIEST_SQL})
 UNION ALL SELECT 'customer_orders_status', 'view', count(*) FROM ({CUSTOMER_ORDERS_STATUS_SQL})
 """
+
+# Bars with their company, dumped by day and restored unchanged.
+RESTORE_DAILY_DUMPS_SQL = """
+SELECT b.oid AS bar_oid, c.oid AS company_oid, b.id, b.ticker, c.name, b.date, b.open, b.high, b.low, b.close, b.volume,
+       c.logo
+FROM bar_docs b JOIN company_docs c ON b.ticker = c.ticker
+"""

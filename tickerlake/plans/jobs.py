@@ -18,7 +18,7 @@ from tickerlake.operators.records import merge_bar_company_json as merge_json
 from tickerlake.operators.records import validate_bars
 from tickerlake.schemas import ACCEPTED_ORDER_STATUSES, BAR_COLUMNS
 from tickerlake.session import work_folder
-from tickerlake.sources import api, files, topics
+from tickerlake.sources import api, dumps, files, history, topics
 from tickerlake.sources.feed import latest_bars
 from tickerlake.sources.tables import bar_docs, company_docs, feed_records, read_table
 from tickerlake.streaming.tables import AppendedRows, latest_by
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 BOARD_AS_OF = "2025-10-27"   # when the scheduled board is posted (UTC)
 RUN_DATE = "2025-10-27"      # date stamped on exported files
+HISTORY_RANGE = ("2025-06-02", "2025-08-29")
 
 BOARD_FIELDS = ["change", "changeval", "changepercent", "postdate"]
 
@@ -76,6 +77,27 @@ def ingest_api_history(spark: SparkSession, base: str) -> DataFrame:
     return bars
 
 
+def _history_pages(spark: SparkSession, base: str) -> DataFrame:
+    trending = api.envelope_items(read_table(spark, base, "api_responses"), "trending").select(
+        F.col("item")["ticker"].alias("ticker")).where("ticker is not null")
+    answers = history.stored_answers(read_table(spark, base, "history_pages"))
+    return history.fetch_pages(trending, answers, work_folder(spark, "history"))
+
+
+def scan_history(spark: SparkSession, base: str) -> DataFrame:
+    """The summer's bars of every trending ticker, from the service's stored answers.
+
+    Tickers of which a page failed give nothing and are logged; ``history_failures`` lists them."""
+    pages = _history_pages(spark, base)
+    log.info("tickers without a history: %s", history.failed_tickers(pages).count())
+    return history.history_items(pages, *HISTORY_RANGE)
+
+
+def history_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Trending tickers whose history could not be read, with the page and status at fault."""
+    return history.failed_tickers(_history_pages(spark, base))
+
+
 def scan_api_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Every item of every successful market-service response, typed."""
     return api.scan_envelopes(read_table(spark, base, "api_responses"))
@@ -130,6 +152,17 @@ def audit_stored_bars(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_same_rows(current, stored, "id", [c for c in BAR_COLUMNS if c != "id"])
 
 
+def restore_daily_dumps(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched bars, each with the object ids of its bar and company, dumped to files by trading
+    day and restored from them."""
+    companies = company_docs(spark, base).select("ticker", "name", "logo", F.col("oid").alias("company_oid"))
+    documents = bar_docs(spark, base).withColumnRenamed("oid", "bar_oid").join(companies, "ticker").select(
+        "bar_oid", "company_oid", "id", "ticker", "name", "date", "open", "high", "low", "close", "volume", "logo")
+    work = work_folder(spark, "dumps")
+    dumps.dump_by_day(documents, f"{work}/days")
+    return dumps.restore_days(spark, f"{work}/days", documents.schema, f"{work}/collection")
+
+
 # ---- scheduled board refresh -------------------------------------------------------
 
 def refresh_board(spark: SparkSession, bars: DataFrame, companies: DataFrame, as_of: str,

@@ -1,79 +1,95 @@
-"""Daily history of many tickers fetched from the market data service, as a
-Python data source.
-
-The ticker list is split into batches, one input partition per batch, so
-executors fetch in parallel and a slow or failing ticker holds up only its
-own batch.  The fetch itself is injected: any picklable callable
-``fetch(ticker, start, end) -> (status, body)``.  Each ticker gives one
-response row shaped like the stored ``api_responses`` table, so the result
-feeds ``sources.api.history_bars`` unchanged; failed responses keep their
-status (null when the fetch raised) and are dropped by that scan, as are
-empty result arrays.
+"""Daily history of many tickers from the market data service, page by page.
+
+All first pages are asked for at once, then all further pages that they announce, so a scan takes
+two rounds of requests however long a history is.  Who answers is a function from requests (ticker,
+page) to answers (the same with page_id, status and body): ``ask_service`` calls a live service from
+the executors, ``stored_answers`` looks up answers kept in a table.
 """
 
 from __future__ import annotations
 
-import datetime
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerlake.functions.json_fields import as_bigint, as_double, field
+from tickerlake.streaming.tables import latest_by
+
+Answers = Callable[[DataFrame], DataFrame]
+
+_BODY = "data struct<pages: string, results: array<map<string, string>>>"
+PRICES = ("open", "high", "low", "close")
+
+
+def ask_service(fetch: Callable[[str, int], tuple[int, str]], tasks: int = 64) -> Answers:
+    """Answers of a live service.  ``fetch(ticker, page)`` returns the HTTP status and the body.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+    ``tasks`` requests run at a time.  When ``fetch`` raises, the status is null and the body says why."""
 
-RESPONSE_SCHEMA = ("resp_id bigint, endpoint string, ticker string, status int, "
-                   "fetched_at timestamp, body string")
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for requests in batches:
+            answers = []
+            for ticker, page in zip(requests["ticker"], requests["page"]):
+                try:
+                    answers.append(fetch(ticker, int(page)))
+                except Exception as problem:
+                    answers.append((None, f"{type(problem).__name__}: {problem}"))
+            status, body = zip(*answers) if answers else ((), ())
+            yield requests.assign(status=pd.array(status, "Int32"), body=body)
 
+    def answers(requests: DataFrame) -> DataFrame:
+        found = requests.repartition(tasks).mapInPandas(ask, "ticker string, page int, status int, body string")
+        return found.withColumn("page_id", F.xxhash64("ticker", "page"))
 
-def response_id(ticker: str, start: str, end: str) -> int:
-    """A stable id for one ticker's request over one date range."""
-    digest = hashlib.blake2b(f"{ticker}|{start}|{end}".encode("utf-8"), digest_size=8).digest()
-    return int.from_bytes(digest, "big", signed=True)
+    return answers
 
 
-class _HistoryReader(DataSourceReader):
-    def __init__(self, fetch: Callable, options: dict[str, str]):
-        self.fetch = fetch
-        self.tickers = [t for t in options.get("tickers", "").split(",") if t]
-        self.start, self.end = options["start"], options["end"]
-        self.batch = max(1, int(options.get("batch", "50")))
+def stored_answers(pages: DataFrame) -> Answers:
+    """The newest stored answer, by page_id, to each request; none leaves its columns null."""
+    columns = ["ticker", "page", "page_id", "status", "body"]
+    newest = latest_by(pages.select(*columns), ["ticker", "page"], F.col("page_id"))
+    return lambda requests: requests.join(newest, ["ticker", "page"], "left")
 
-    def partitions(self):
-        return [InputPartition(self.tickers[i:i + self.batch])
-                for i in range(0, len(self.tickers), self.batch)]
 
-    def read(self, partition):
-        for ticker in partition.value:
-            fetched_at = datetime.datetime.now(datetime.timezone.utc)
-            try:
-                status, body = self.fetch(ticker, self.start, self.end)
-            except Exception as exc:
-                status, body = None, f"{type(exc).__name__}: {exc}"
-            yield (response_id(ticker, self.start, self.end), "historical", ticker, status,
-                   fetched_at, body)
+def fetch_pages(tickers: DataFrame, answers: Answers, folder: str) -> DataFrame:
+    """page_id, status, number of announced pages and result items of every page of ``tickers`` (ticker).
 
+    Answers are written under ``folder`` before they are read, so that nothing is asked for twice.
+    ``results`` is null where an answer is missing, not 200, or holds no results."""
+    spark = tickers.sparkSession
+    body = F.from_json("body", _BODY)["data"]
+    parsed = F.when(F.col("status") == 200, body)
 
-def history_source(fetch: Callable, name: str = "market_history") -> type[DataSource]:
-    """A data source class named ``name`` whose reader calls ``fetch``."""
+    def asked(requests: DataFrame, name: str) -> DataFrame:
+        answers(requests.select("ticker", "page")).write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}").select(
+            "ticker", "page", "page_id", "status", parsed["pages"].try_cast("int").alias("pages"),
+            parsed["results"].alias("results"))
 
-    class HistorySource(DataSource):
-        @classmethod
-        def name(cls):
-            return name
+    first = asked(tickers.select("ticker").distinct().withColumn("page", F.lit(1)), "first")
+    further = first.where("results is not null and pages > 1").select(
+        "ticker", F.explode(F.sequence(F.lit(2), "pages")).alias("page"))
+    return first.unionByName(asked(further, "further"))
 
-        def schema(self):
-            return RESPONSE_SCHEMA
 
-        def reader(self, schema):
-            return _HistoryReader(fetch, self.options)
+def failed_tickers(pages: DataFrame) -> DataFrame:
+    """Tickers with a page that could not be read: the first such page and its status, null without an answer."""
+    return pages.where("results is null").groupBy("ticker").agg(
+        F.min(F.struct("page", "status")).alias("first")).select("ticker", "first.page", "first.status")
 
-    return HistorySource
 
+def history_items(pages: DataFrame, start: str, end: str) -> DataFrame:
+    """Typed bars dated ``start`` to ``end`` from the pages of all tickers that did not fail.
 
-def scan_history(spark: SparkSession, tickers: list[str], start: str, end: str,
-                 fetch: Callable, batch: int = 50, name: str = "market_history"
-                 ) -> DataFrame:
-    """One response row per ticker for the date range ``start``..``end``."""
-    spark.dataSource.register(history_source(fetch, name))
-    return (spark.read.format(name)
-            .option("tickers", ",".join(tickers)).option("start", start).option("end", end)
-            .option("batch", str(batch)).load())
+    ``pos`` is a bar's place on its page, from 1; ``id`` is ticker, underscore and date as given."""
+    whole = pages.join(failed_tickers(pages), "ticker", "left_anti")
+    item = F.col("item")
+    items = whole.select("page_id", "page", F.posexplode("results").alias("at", "item"))
+    return items.select(
+        "page_id", (F.col("at") + 1).alias("pos"), "page",
+        F.concat(field(item, "ticker"), F.lit("_"), field(item, "date")).alias("id"),
+        field(item, "ticker").alias("ticker"), field(item, "date").alias("date"),
+        *[as_double(field(item, name)).alias(name) for name in PRICES],
+        as_bigint(field(item, "volume")).alias("volume")).where(F.col("date").between(start, end))
