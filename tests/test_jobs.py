@@ -7,10 +7,14 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import feed_model
+from tests.oracle import assert_same, duck
 from tests.test_feed import _same_value
-from tickerlake.plans import jobs, model_reports, reports, stream_reports
+from tickerlake.operators import warehouse
+from tickerlake.plans import jobs, model_reports, report_sql, reports, stream_reports, warehouse_sql
+from tickerlake.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -192,6 +196,29 @@ def test_build_warehouse_reports_every_check(spark, folder):
     assert ((report["failures"] > 0) == (report["status"] == "fail")).all()
 
 
+def test_warehouse_marts_hold_their_reports(spark, folder, tmp_path):
+    for _ in range(2):
+        jobs.build_in(spark, folder, str(tmp_path))
+    for mart, sql in (("fact_stocks", report_sql.FACT_STOCKS_SQL.replace("bar_docs", f"({report_sql.STAGE_BARS_DISTINCT_SQL})")),
+                      ("dim_customers", warehouse_sql.DIM_CUSTOMERS_SQL),
+                      ("customer_orders_status", warehouse_sql.CUSTOMER_ORDERS_STATUS_SQL)):
+        assert_same(spark.read.parquet(f"{tmp_path}/marts/{mart}"), duck(folder), sql)
+    ranked = spark.read.parquet(f"{tmp_path}/marts/stock_update_status")
+    assert ranked.count() == spark.read.parquet(f"{tmp_path}/marts/fact_stocks").count()
+
+
+def test_history_grows_load_by_load(spark, folder, tmp_path):
+    customers = read_table(spark, folder, "shop_customers")
+    history = jobs.customer_history(spark, str(tmp_path))
+    for load in (1, 2, 4, 4):
+        found = jobs.advance_history(spark, customers.where(F.col("load_no") <= load), str(tmp_path))
+        whole = warehouse.history_from_loads(customers.where(F.col("load_no") <= load))
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, whole.select(*found.columns).collect()))
+    assert history.batches() == customers.select("load_no").distinct().count()
+    second = history.named().where("batch = 2").count()
+    assert 0 < second <= 2 * customers.where("load_no = 2").count()
+
+
 def test_served_predictions_are_not_rescored(spark, sf001, tmp_path):
     store = str(tmp_path / "predictions")
     first = model_reports.serve_predictions(spark, sf001, store, "2025-10-24", "2025-11-05")

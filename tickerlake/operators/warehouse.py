@@ -10,8 +10,9 @@ Because the open version's update time is always the latest time accepted
 so far, a row is accepted exactly when its time is later than every earlier
 load's row of the same customer.  That lets the whole history be built in
 one pass with a window over each customer's loads (at most one row per
-load after reduction), instead of a driver loop over loads; ``advance``
-applies a single new load to a stored history for the daily job.
+load after reduction), instead of a driver loop over loads;
+``history_changes`` gives what a single new load changes in a stored
+history, for the daily job.
 """
 
 from __future__ import annotations
@@ -75,22 +76,16 @@ def history_from_loads(source: DataFrame) -> DataFrame:
     return _as_version(accepted.withColumn("_to", closing), F.col("_to"))
 
 
-def advance(history: DataFrame, load: DataFrame) -> DataFrame:
-    """Apply one load to a stored history: close changed open versions at the
-    new time and add open versions for changed and new customers."""
+def history_changes(history: DataFrame, load: DataFrame) -> DataFrame:
+    """What one load changes in a stored history: versions that it closes, with their new end, and
+    open versions for changed and new customers."""
     incoming = latest_per_load(load.withColumn("load_no", F.lit(0))).drop("load_no")
-    open_v = history.filter(F.col("valid_to").isNull())
-    cmp = incoming.alias("n").join(open_v.alias("o"), "customer_id", "left")
-    newer = (F.col("o.scd_id").isNull()
-             | (ntz(F.col("n.datetime_updated")) > ntz(F.col("o.updated_at"))))
-    changes = cmp.filter(newer).select("customer_id", *[F.col(f"n.{c}").alias(c)
-                                                        for c in CUSTOMER_COLUMNS[1:]],
-                                       F.col("o.scd_id").alias("_closes"))
-    closing = changes.filter(F.col("_closes").isNotNull()).select(
-        F.col("_closes").alias("scd_id"), F.col("datetime_updated").alias("_new_to"))
-    kept = history.join(closing, "scd_id", "left").withColumn(
-        "valid_to", F.coalesce(F.col("valid_to"), F.col("_new_to"))).select(*HISTORY_COLUMNS)
-    return kept.unionByName(_as_version(changes, F.lit(None)))
+    current = history.where("valid_to is null").select("customer_id", F.struct(*history.columns).alias("current"))
+    newer = incoming.join(current, "customer_id", "left").where(
+        F.col("current").isNull() | (ntz(F.col("datetime_updated")) > ntz(F.col("current.updated_at"))))
+    closed = newer.where("current is not null").select("current.*", F.col("datetime_updated").alias("_end")).withColumn(
+        "valid_to", F.col("_end"))
+    return closed.select(*HISTORY_COLUMNS).unionByName(_as_version(newer, F.lit(None)))
 
 
 def stage_states(states: DataFrame) -> DataFrame:

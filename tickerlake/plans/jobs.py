@@ -21,7 +21,7 @@ from tickerlake.session import work_folder
 from tickerlake.sources import api, dumps, files, history, topics
 from tickerlake.sources.feed import latest_bars
 from tickerlake.sources.tables import bar_docs, company_docs, feed_records, read_table
-from tickerlake.streaming.tables import AppendedRows, latest_by
+from tickerlake.streaming.tables import AppendedRows, ChangedRows, latest_by
 
 log = logging.getLogger(__name__)
 
@@ -249,19 +249,35 @@ def publish_ranked_views(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- warehouse build -----------------------------------------------------------
 
-def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    """Daily warehouse build: advance the customer history, stage the
-    sources, build the stock and customer marts, run every data check and
-    return the check report."""
-    wh = work_folder(spark, "warehouse")
+def customer_history(spark: SparkSession, folder: str) -> ChangedRows:
+    """The stored customer history, of which each load added the versions that it changed."""
+    columns = ", ".join(f"{c} {'long' if c == 'customer_id' else 'string'}" for c in warehouse.HISTORY_COLUMNS)
+    return ChangedRows(spark, folder, f"{columns}, load_no int", "scd_id", ["load_no"])
+
+
+def advance_history(spark: SparkSession, customers: DataFrame, folder: str) -> DataFrame:
+    """Apply the loads of ``customers`` that the history in ``folder`` lacks, in order; the history after them.
+
+    A load that was cut off is applied again, as it counts only once it is written."""
+    history = customer_history(spark, folder)
+    last = history.named().agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    loads = customers.where(F.col("load_no") > last).select("load_no").distinct().orderBy("load_no")
+    for (load,) in loads.collect():
+        before = history.current().select(*warehouse.HISTORY_COLUMNS)
+        changes = warehouse.history_changes(before, customers.where(F.col("load_no") == load))
+        history.add(changes.withColumn("load_no", F.lit(load)), ("loads", load))
+    return history.current().select(*warehouse.HISTORY_COLUMNS)
+
+
+def build_in(spark: SparkSession, base: str, wh: str) -> DataFrame:
+    """Daily warehouse build in the folder ``wh``: advance the customer history by the new loads, stage
+    the sources, build the stock and customer marts, run every data check and return the report."""
     customers = read_table(spark, base, "shop_customers")
     orders = read_table(spark, base, "shop_orders")
     states = read_table(spark, base, "shop_states")
     bars, companies = bar_docs(spark, base), company_docs(spark, base)
 
-    history = warehouse.history_from_loads(customers)
-    history.write.mode("overwrite").parquet(f"{wh}/snapshots/customers")
-    history = spark.read.parquet(f"{wh}/snapshots/customers")
+    history = advance_history(spark, customers, f"{wh}/snapshots/customers")
 
     staged = {
         "stg_state": warehouse.stage_states(states),
@@ -303,3 +319,7 @@ def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
         log.info("check %s: %s (%s failures)", row["check_name"], row["status"], row["failures"])
     return out
 
+
+def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """A first warehouse build over all loads so far; the report of its data checks."""
+    return build_in(spark, base, work_folder(spark, "warehouse"))
