@@ -139,7 +139,10 @@ def merge_bar_company_json(spark: SparkSession, base: str) -> DataFrame:
 def merge_feed_into_bar_docs(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the feed's current bars into the stored bar collection,
     replacing whole documents of known ids and inserting new ones."""
-    updates = latest_bars(feed_records(spark, base)).select(*BAR_COLUMNS)
+    current = f"{work_folder(spark, 'merge')}/current"
+    # Written once, as the upsert reads it twice and the feed's payloads are costly to parse.
+    latest_bars(feed_records(spark, base)).select(*BAR_COLUMNS).write.parquet(current)
+    updates = spark.read.parquet(current)
     stored = bar_docs(spark, base).select("stockid", *BAR_COLUMNS)
     return upserts.upsert_replace(stored, updates, "id").select("stockid", *BAR_COLUMNS)
 
