@@ -144,15 +144,16 @@ def recurring_templates(documents: DataFrame, enough: Column) -> DataFrame:
     ``enough`` is an expression of the template's ``length``.
     """
     compared = F.pandas_udf(different, "array<binary>")
-    lines = documents.dropDuplicates(["sketch", "leaves"]).select(
-        "sketch", F.explode(F.arrays_zip("leaves", "lengths")).alias("x")).select("sketch", "x.leaves", "x.lengths")
-    lines = lines.withColumnsRenamed({"leaves": "leaf", "lengths": "length"})
+    # Sketches are long, so they are left out until it is known which templates recur at all.
+    texts = documents.select(F.xxhash64("sketch", "leaves").alias("content"), "sketch", "leaves", "lengths")
+    lines = texts.select("content", F.explode(F.arrays_zip("leaves", "lengths")).alias("x")).select(
+        "content", F.col("x.leaves").alias("leaf"), F.col("x.lengths").alias("length")).distinct()
     often = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("length").alias("length")).withColumn(
         "enough", enough.cast("int")).where("n >= enough").select("leaf", "n", "enough")
+    held = lines.join(often, "leaf").groupBy("content").agg(F.collect_list(F.struct("leaf", "n", "enough")).alias("held"))
+    sketches = texts.select("content", "sketch").join(held, "content").dropDuplicates(["content"])
     part = F.pmod(F.xxhash64("sketch"), F.ceil(F.col("n") / COMPARED))
-    # Dealt out anew: the join leaves all rows of a template in one task.
-    parts = lines.join(often, "leaf").withColumn("part", part).repartition("leaf", "enough", "part").groupBy(
-        "leaf", "enough", "part").agg(
+    parts = sketches.select("sketch", F.inline("held")).withColumn("part", part).groupBy("leaf", "enough", "part").agg(
         F.collect_set("sketch").alias("sketches")).select("leaf", "enough", compared("sketches", "enough").alias("found"))
     merged = parts.groupBy("leaf", "enough").agg(
         F.max(F.size("found")).alias("most"), F.count("*").alias("parts"), F.flatten(F.collect_list("found")).alias("found"))
