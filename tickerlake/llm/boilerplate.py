@@ -34,6 +34,8 @@ COPIED_PART = 0.2
 CHANCE_WORDS = 30
 #: Sketches that are compared in one go.
 COMPARED = 256
+#: Characters of texts that are hashed together.
+TEXT_AT_ONCE = 200_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
@@ -71,7 +73,7 @@ def templates(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return line[starts], leaf.view("i8"), np.where(fixed > 0, fixed, words), starts, masked
 
 
-def sketch(leaf: np.ndarray, starts: np.ndarray, masked: np.ndarray) -> bytes:
+def line_sketches(leaf: np.ndarray, starts: np.ndarray, masked: np.ndarray) -> np.ndarray:
     """A row per line: a hash of its template, then the least hashes of the runs of words that begin in it."""
     padded = np.concatenate([masked, np.zeros(RUN - 1, "u8")])
     runs = np.zeros(len(masked), "u8")
@@ -85,6 +87,11 @@ def sketch(leaf: np.ndarray, starts: np.ndarray, masked: np.ndarray) -> bytes:
     rows[:, 0] = leaf.view("u8") >> np.uint64(32)
     rows[:, 1:] = runs[starts][:, None]
     rows[line[kept], 1 + place[kept]] = runs[kept]
+    return rows
+
+
+def sketch(rows: np.ndarray) -> bytes:
+    """The rows of a text's lines, one for each template, those with the least hashes first."""
     rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
     return rows[np.argsort(rows[:, 1], kind="stable")[:SKETCH_LINES]].tobytes()
 
@@ -102,14 +109,28 @@ def are_copies(a: np.ndarray, b: np.ndarray) -> bool:
 def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Templates of each text, their lengths, and its sketch."""
     for texts in batches:
-        rows = []
+        rows, waiting, size = [], [], 0
         for text in texts:
-            _, leaf, length, starts, masked = templates(text)
-            leaves, at = np.unique(leaf, return_index=True)
-            rows.append((leaves, length[at].astype("i4"), sketch(leaf, starts, masked) if len(leaf) else b""))
+            waiting.append(text)
+            size += len(text)
+            if size >= TEXT_AT_ONCE:
+                rows += described_together(waiting)
+                waiting, size = [], 0
+        rows += described_together(waiting) if waiting else ()
         yield pd.DataFrame(rows, columns=["leaves", "lengths", "sketch"])
 
 
+def described_together(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """As ``described``; texts are hashed as one, since most are short."""
+    # A line of its own after each text keeps runs of words from crossing into the next one.
+    line, leaf, length, starts, masked = templates("".join([f"{text}\n\0 \0\n" for text in texts]))
+    rows = line_sketches(leaf, starts, masked)
+    ends = np.cumsum([text.count("\n") + 2 for text in texts]) - 1
+    for low, high in zip(np.searchsorted(line, np.append(0, ends[:-1] + 1)).tolist(), np.searchsorted(line, ends).tolist()):
+        leaves, at = np.unique(leaf[low:high], return_index=True)
+        yield leaves, length[low:high][at].astype("i4"), sketch(rows[low:high]) if high > low else b""
+
+
 def different(sketches: pd.Series, enough: pd.Series) -> pd.Series:
     """Sketches of documents of which none is a copy of another, up to ``enough``."""
     out = []
