@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Remembered word encodings per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
+#: Texts whose ids are handed over together.
+TEXTS_AT_ONCE = 500
 LONGEST_REMEMBERED = 48
 
 ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -212,7 +214,9 @@ def encode_ids(text: Column, model: PieceModel) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = codec_for(model)
         for texts in batches:
-            yield pd.Series([np.frombuffer(codec.encode(t), "<u4").astype("int32") for t in texts], dtype=object)
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series([np.frombuffer(codec.encode(t), "<u4").view("int32")
+                                 for t in texts[at:at + TEXTS_AT_ONCE]], dtype=object)
 
     return ids(text)
 
