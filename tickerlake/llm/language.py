@@ -130,9 +130,9 @@ def fit_language_model(examples: list[tuple[str, str]], epochs: int = 12, rate:
 
 
 def learn_languages(documents: DataFrame, sample_size: int = 2000) -> LanguageModel:
-    """Fit on at most ``sample_size`` rows of ``documents`` (doc_id, text, lang)."""
+    """Fit on at most ``sample_size`` rows of ``documents`` (doc_id, text, lang), as many of each language as can be."""
     return fit_language_model(labelled_sample(documents.select("doc_id", "text", F.col("lang").alias("label")),
-                                              sample_size))
+                                              sample_size, per_label=True))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
