@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Remembered word encodings per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 80_000
 #: Texts whose ids are handed over together.
 TEXTS_AT_ONCE = 500
 LONGEST_REMEMBERED = 48
@@ -85,7 +85,7 @@ class Codec:
     def __init__(self, model: PieceModel):
         self.model = model
         self.ids = {p: i for i, p in enumerate(model.pieces) if i not in model.special}
-        self.seams: dict[tuple[int, int], bool] = {}
+        self.seams: dict[int, bool] = {}
         self.words = RememberedWords(self.encode_word)
         self.chunk = self.chunks()
         byte = {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
@@ -141,9 +141,11 @@ class Codec:
         for stop, (size, piece) in self.automaton.iter(word):
             if stop > done:
                 left = last[stop + 1 - size]
-                held = seams.get((left, piece))
+                # One number for both: a worker remembers hundreds of thousands of seams.
+                seam = (left + 1 << 32) | piece
+                held = seams.get(seam)
                 if held is None:
-                    held = seams[left, piece] = self.holds(left, piece)
+                    held = seams[seam] = self.holds(left, piece)
                 if held:
                     last[stop + 1], length[stop + 1], done = piece, size, stop
         out, at = [], n
