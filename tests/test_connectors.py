@@ -120,3 +120,33 @@ def test_preview_runs_on_a_stream(spark, folder, tmp_path):
     query = topics.preview(stream.select("id", "close"), "bars_preview", rows=3)
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_gaps_are_filled_once(spark, folder, tmp_path):
+    table = lambda name: spark.read.parquet(table_path(folder, name)).collect()
+    newest, stored = {}, table("bar_docs")
+    for answer in sorted(table("history_pages"), key=lambda r: r.page_id):
+        newest[answer["ticker"], answer["page"]] = answer
+    known, want = {b["id"] for b in stored}, {}
+    for ticker in {b["ticker"].upper() for b in stored}:
+        first = results_of(newest.get((ticker, 1)))
+        answers = [newest.get((ticker, page)) for page in range(1, max(1, first[1] if first else 1) + 1)]
+        if any(results_of(answer) is None for answer in answers):
+            continue
+        for answer in answers:
+            for k, item in enumerate(results_of(answer)[0]):
+                if item.get("ticker") is None or item.get("date") is None:
+                    continue
+                name = f"{item['ticker']}_{item['date']}"
+                if name not in known and (name not in want or want[name][0] < (answer["page_id"], k)):
+                    want[name] = (answer["page_id"], k), number(item.get("open")), number(item.get("close"))
+    got = jobs.backfill_stored_bars(spark, folder).collect()
+    assert want and {b["id"]: (b["open"], b["close"]) for b in got} == {name: w[1:] for name, w in want.items()}
+    assert len(got) == len(want)
+
+    store, answers = f"{tmp_path}/bars", history.stored_answers(spark.read.parquet(table_path(folder, "history_pages")))
+    bar_docs(spark, folder).write.parquet(store)
+    assert history.fill_gaps(spark, store, answers, f"{tmp_path}/first").count() == len(want)
+    assert spark.read.parquet(f"{tmp_path}/first/failed").count() > 0
+    assert spark.read.parquet(store).join(bar_docs(spark, folder), "id", "left_anti").count() == len(want)
+    assert history.fill_gaps(spark, store, answers, f"{tmp_path}/second").count() == 0

@@ -4,13 +4,15 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import feed_model
+from tickerlake.operators.indicators import daily_closes
 from tickerlake.plans import jobs, reports, stream_reports
 from tickerlake.sources.tables import bar_docs, feed_records
-from tickerlake.streaming import candles
+from tickerlake.streaming import alerts, candles
 from tickerlake.streaming.feed_jobs import publish_feed
 
 
@@ -85,7 +87,7 @@ def test_stream_append_join(spark, folder):
     assert Counter((*r[:7], repr(r.close), r.name) for r in found.collect()) == want
 
 
-def expected_candles(rows):
+def expected_quotes(rows):
     quotes = defaultdict(list)
     for rec in feed_model.distinct(rows):
         pairs = feed_model.parse_pairs(rec["payload"])
@@ -95,6 +97,11 @@ def expected_candles(rows):
         if None not in (bar["id"], bar["ticker"], bar["close"]) and bar["date"] == str(at.date()):
             quotes[bar["ticker"], at.replace(minute=0, second=0, microsecond=0)].append(
                 (at, rec["shard"], rec["msg_offset"], rec["topic"], bar["close"]))
+    return quotes
+
+
+def expected_candles(rows):
+    quotes = expected_quotes(rows)
     return sorted((*key, min(q)[4], max(x[4] for x in q), min(x[4] for x in q), max(q)[4], len(q)) for key, q in quotes.items())
 
 
@@ -115,6 +122,41 @@ def test_candles_survive_restarts_and_late_copies(spark, sf001, tmp_path):
     assert sorted(map(tuple, candles.hourly_candles(spark, f"{tmp_path}/out").collect())) == want
 
 
+def expected_alerts(rows, folder):
+    closes = {}
+    for bar in sorted(pq.read_table(os.path.join(folder, "bar_docs.parquet")).to_pylist(), key=lambda b: b["oid"]):
+        if bar["close"] is not None and 0 < bar["close"] < math.inf:
+            closes.setdefault(bar["ticker"], {})[bar["date"]] = bar["close"]
+    jumps = defaultdict(list)
+    for (ticker, _), quotes in expected_quotes(rows).items():
+        for quote in quotes:
+            day, known = str(quote[0].date()), closes.get(ticker, {})
+            before = max((d for d in known if d < day), default=None)
+            if before and abs(quote[4] - known[before]) * 20 >= known[before]:
+                jumps[ticker, day].append((*quote, known[before]))
+    first = {key: min(found) for key, found in jumps.items()}
+    return sorted((*key, j[0], j[4], j[5], "Up" if j[4] > j[5] else "Down") for key, j in first.items())
+
+
+ALERT = ["ticker", "date", "alert_time", "close", "prev_close", "direction"]
+
+
+def test_price_alerts(spark, folder):
+    want = expected_alerts(feed_model.feed_rows(folder), folder)
+    assert want and sorted(map(tuple, stream_reports.stream_price_alerts(spark, folder).select(ALERT).collect())) == want
+
+
+def test_late_jumps_replace_alerts_over_restarts(spark, sf001, tmp_path):
+    """Three runs bring a third of the feed each, in no order, and a fourth repeats one of them."""
+    feed, closes = feed_records(spark, sf001), daily_closes(bar_docs(spark, sf001))
+    for run in range(4):
+        publish_feed(feed.where(F.pmod(F.xxhash64("msg_offset"), F.lit(3)) == run % 3), f"{tmp_path}/topic", 2)
+        alerts.stream_price_alerts(
+            spark, f"{tmp_path}/topic", closes, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert sorted(map(tuple, alerts.price_alerts(spark, f"{tmp_path}/out").select(ALERT).collect())) == \
+        expected_alerts(feed_model.feed_rows(sf001), sf001)
+
+
 def _rows_by(df, key):
     return {r[key]: r.asDict() for r in df.collect()}
 

@@ -115,3 +115,15 @@ def test_score_requests(spark, sf001, bars):
     if len(merged) >= 10:
         baseline = _rmse(np.full(len(merged), merged["close_true"].mean()), merged["close_true"])
         assert _rmse(merged["close"], merged["close_true"]) <= 0.5 * baseline
+
+
+def test_backtest_uses_earlier_months_only(spark, sf001, usable):
+    month = usable["date"].str[:7]
+    found = {r["month"]: r for r in model_reports.backtest_price_model(spark, sf001).collect()}
+    assert set(found) == set(month) - {month.min()}
+    for name, row in found.items():
+        train, test = usable[month < name], usable[month == name]
+        assert (row["train_rows"], row["test_rows"]) == (len(train), len(test))
+        assert row["baseline_rmse"] == pytest.approx(_rmse(train["close"].mean(), test["close"]))
+        assert row["open_rmse"] == pytest.approx(_rmse(test["open"], test["close"]))
+        assert row["rmse"] <= row["baseline_rmse"] / 2

@@ -13,7 +13,7 @@ NAMES = [
     "match_companies", "unmatched_tickers", "pair_last_two", "pair_dates",
     "recency_dense_rank", "recency_rank", "ticker_directory", "top_recent", "board_latest",
     "board_ratio", "board_on_date", "board_page", "board_numeric_earliest",
-    "board_numeric_latest",
+    "board_numeric_latest", "price_indicators", "similar_tickers",
 ]
 
 

@@ -98,6 +98,16 @@ def history_failures(spark: SparkSession, base: str) -> DataFrame:
     return history.failed_tickers(_history_pages(spark, base))
 
 
+def backfill_stored_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Bars that the service's stored answers hold and the stored bars lack, added to a collection of these."""
+    work = work_folder(spark, "backfill")
+    bar_docs(spark, base).write.parquet(f"{work}/bar_docs")
+    answers = history.stored_answers(read_table(spark, base, "history_pages"))
+    added = history.fill_gaps(spark, f"{work}/bar_docs", answers, work)
+    log.info("tickers without a history: %s", spark.read.parquet(f"{work}/failed").count())
+    return added
+
+
 def scan_api_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Every item of every successful market-service response, typed."""
     return api.scan_envelopes(read_table(spark, base, "api_responses"))

@@ -141,6 +141,12 @@ def choose_price_model(spark: SparkSession, base: str) -> DataFrame:
         errors, "model string, test_rows long, rmse double, baseline_rmse double, chosen boolean")
 
 
+def backtest_price_model(spark: SparkSession, base: str) -> DataFrame:
+    """Error of the default model in each month, fitted on earlier months only as in real use."""
+    return spark.createDataFrame(models.backtest(_usable(spark, base)), "month string, train_rows long, test_rows long, "
+                                 "rmse double, baseline_rmse double, open_rmse double")
+
+
 # ---- scoring ------------------------------------------------------------------------
 
 def saved_model_path(spark: SparkSession, base: str) -> str:

@@ -233,3 +233,45 @@ FROM numbered a JOIN numbered b ON a.ticker = b.ticker AND a.rn = 1 AND b.rn = 2
 
 BOARD_NUMERIC_EARLIEST_SQL = _NUMERIC.format(fact=FACT_STOCKS_SQL, direction="ASC")
 BOARD_NUMERIC_LATEST_SQL = _NUMERIC.format(fact=FACT_STOCKS_SQL, direction="DESC")
+
+_CHANGES = """
+daily AS (
+  SELECT ticker, date, max(oid) AS oid, arg_max(close, oid) AS close
+  FROM bar_docs WHERE close > 0 AND close < 'inf'::DOUBLE GROUP BY ticker, date),
+changes AS (
+  SELECT *, row_number() OVER days AS n, lag(date) OVER days AS prev_date, close - lag(close) OVER days AS step,
+         close / lag(close) OVER days - 1 AS change
+  FROM daily WINDOW days AS (PARTITION BY ticker ORDER BY date))
+"""
+
+PRICE_INDICATORS_SQL = f"""
+WITH RECURSIVE {_CHANGES},
+smoothed AS (
+  SELECT ticker, n, close AS ema FROM changes WHERE n = 1
+  UNION ALL
+  SELECT c.ticker, c.n, ema + 2.0::DOUBLE / 21 * (c.close - ema)
+  FROM smoothed s JOIN changes c ON c.ticker = s.ticker AND c.n = s.n + 1)
+SELECT oid, ticker, date, close, change,
+       CASE WHEN n >= 20 THEN avg(close) OVER last_20 END AS avg_20,
+       ema AS ema_20,
+       CASE WHEN n >= 21 THEN stddev_samp(change) OVER last_20 END AS volatility_20,
+       CASE WHEN n >= 15 AND sum(abs(step)) OVER last_14 > 0
+            THEN 100 * sum(greatest(step, 0)) OVER last_14 / sum(abs(step)) OVER last_14 END AS rsi_14,
+       close / max(close) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) - 1 AS drawdown
+FROM changes JOIN smoothed USING (ticker, n)
+WINDOW last_20 AS (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING),
+       last_14 AS (PARTITION BY ticker ORDER BY date ROWS 13 PRECEDING)
+"""
+
+SIMILAR_TICKERS_SQL = f"""
+WITH {_CHANGES},
+pairs AS (
+  SELECT a.ticker, b.ticker AS partner, round(corr(a.change, b.change), 6) AS correlation, count(*) AS days
+  FROM changes a JOIN changes b ON a.date = b.date AND a.prev_date = b.prev_date AND a.ticker <> b.ticker
+  GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 20 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change))
+SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, partner) AS rank,
+       partner, correlation, days
+FROM pairs
+QUALIFY rank <= 5
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import aggregates, boards, joins, lookups, rankings
+from tickerlake.operators import aggregates, boards, indicators, joins, lookups, rankings
 from tickerlake.sources import feed as feedsrc
 from tickerlake.sources.tables import bar_docs, company_docs, feed_records, read_table
 
@@ -173,6 +173,21 @@ def top_recent(spark: SparkSession, base: str) -> DataFrame:
     return rankings.top_recent(bar_docs(spark, base), 2)
 
 
+# ---- prices over time ----------------------------------------------------
+
+def price_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Averages over 20 days, volatility, relative strength and drawdown of every daily close."""
+    found = indicators.price_indicators(bar_docs(spark, base), span=20, strength_span=14)
+    return found.select("oid", "ticker", "date", "close", "change", F.col("avg").alias("avg_20"),
+                        F.col("ema").alias("ema_20"), F.col("volatility").alias("volatility_20"),
+                        F.col("rsi").alias("rsi_14"), "drawdown")
+
+
+def similar_tickers(spark: SparkSession, base: str) -> DataFrame:
+    """The five tickers whose daily changes move most closely with each ticker's own."""
+    return indicators.similar_tickers(bar_docs(spark, base), partners=5, least_days=20)
+
+
 # ---- boards --------------------------------------------------------------
 
 def board_latest(spark: SparkSession, base: str) -> DataFrame:

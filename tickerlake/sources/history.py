@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.json_fields import as_bigint, as_double, field
+from tickerlake.schemas import BAR_COLUMNS
 from tickerlake.streaming.tables import latest_by
 
 Answers = Callable[[DataFrame], DataFrame]
@@ -80,16 +81,42 @@ def failed_tickers(pages: DataFrame) -> DataFrame:
         F.min(F.struct("page", "status")).alias("first")).select("ticker", "first.page", "first.status")
 
 
-def history_items(pages: DataFrame, start: str, end: str) -> DataFrame:
-    """Typed bars dated ``start`` to ``end`` from the pages of all tickers that did not fail.
+def history_items(pages: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Typed bars from the pages of all tickers that did not fail, dated ``start`` to ``end`` if these are given.
 
     ``pos`` is a bar's place on its page, from 1; ``id`` is ticker, underscore and date as given."""
     whole = pages.join(failed_tickers(pages), "ticker", "left_anti")
     item = F.col("item")
     items = whole.select("page_id", "page", F.posexplode("results").alias("at", "item"))
-    return items.select(
+    typed = items.select(
         "page_id", (F.col("at") + 1).alias("pos"), "page",
         F.concat(field(item, "ticker"), F.lit("_"), field(item, "date")).alias("id"),
         field(item, "ticker").alias("ticker"), field(item, "date").alias("date"),
         *[as_double(field(item, name)).alias(name) for name in PRICES],
-        as_bigint(field(item, "volume")).alias("volume")).where(F.col("date").between(start, end))
+        as_bigint(field(item, "volume")).alias("volume"))
+    if start is not None:
+        typed = typed.where(F.col("date") >= start)
+    return typed if end is None else typed.where(F.col("date") <= end)
+
+
+def lacking_bars(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest item of each id that no row of ``stored`` has; items without ticker or date are skipped."""
+    newest = latest_by(items.where("ticker is not null and date is not null").select("page_id", "pos", *BAR_COLUMNS),
+                       ["id"], F.struct("page_id", "pos"))
+    return newest.join(stored.select("id"), "id", "left_anti").select(*BAR_COLUMNS)
+
+
+def fill_gaps(spark: SparkSession, store: str, answers: Answers, folder: str) -> DataFrame:
+    """Add the bars that the collection at ``store`` lacks to it, and return them.
+
+    The history of all its tickers, in upper case, is asked for; stored bars never change.  Tickers
+    that failed are written to ``failed`` under ``folder``, with the page and status at fault."""
+    stored = spark.read.parquet(store)
+    pages = fetch_pages(stored.select(F.upper("ticker").alias("ticker")).where("ticker is not null"), answers, folder)
+    failed_tickers(pages).write.mode("overwrite").parquet(f"{folder}/failed")
+    # Written first, so that the collection isn't read while it grows.
+    lacking_bars(history_items(pages), stored).write.mode("overwrite").parquet(f"{folder}/lacking")
+    added = spark.read.parquet(f"{folder}/lacking")
+    blank = [F.lit(None).cast(kind).alias(name) for name, kind in stored.dtypes if name not in BAR_COLUMNS]
+    added.select("*", *blank).select(*stored.columns).write.mode("append").parquet(store)
+    return added

@@ -20,16 +20,23 @@ _QUOTE = "struct<msg_time: timestamp, shard: int, msg_offset: long, topic: strin
 PARTIAL = f"ticker string, hour_start timestamp, first {_QUOTE}, last {_QUOTE}, high double, low double, quotes long"
 
 
-def partial_candles(feed: DataFrame) -> DataFrame:
-    """Candles of the quotes among the feed's records: bars of the UTC day on which they were sent.
+QUOTE_ORDER = ["msg_time", "shard", "msg_offset", "topic"]
+
+
+def feed_quotes(feed: DataFrame) -> DataFrame:
+    """The quotes among the feed's records: bars of the UTC day on which they were sent.
 
     Bars that are sent again on later days, and those without a ticker or a price, are no quotes."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("msg_time") / 86400).cast("int")).cast("string")
-    quotes = bar_records(feed).where(
+    return bar_records(feed).where(
         F.col("id").isNotNull() & F.col("ticker").isNotNull() & (F.col("date") == day)
         & F.col("close").isNotNull() & ~F.isnan("close"))
-    quote = F.struct("msg_time", "shard", "msg_offset", "topic", "close")
-    return quotes.groupBy("ticker", F.window("msg_time", "1 hour")["start"].alias("hour_start")).agg(
+
+
+def partial_candles(feed: DataFrame) -> DataFrame:
+    """One candle per ticker and hour from the quotes among the feed's records."""
+    quote = F.struct(*QUOTE_ORDER, "close")
+    return feed_quotes(feed).groupBy("ticker", F.window("msg_time", "1 hour")["start"].alias("hour_start")).agg(
         F.min(quote).alias("first"), F.max(quote).alias("last"), F.max("close").alias("high"),
         F.min("close").alias("low"), F.count("*").alias("quotes"))
 
