@@ -190,6 +190,25 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors.near_vectors(frame.limit(0)).collect() == []
 
 
+def test_near_vectors_in_large_groups_and_tiles(spark, monkeypatch):
+    """A third of all vectors are near copies of one; the others come in small groups or alone."""
+    monkeypatch.setattr(near_vectors, "TILE_NUMBERS", 32 * 150)
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(500, 32))
+    which = np.concatenate([np.zeros(500, int), rng.integers(1, 500, 1000)])
+    x = (points[which] + rng.normal(size=(1500, 32)) * 0.2).astype("f4")
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.95) & ~np.eye(len(x), dtype=bool)
+    found = {r.vec_id: r for r in near_vectors.near_vectors(frame, 0.95, list_size=30).collect()}
+    links = np.array([found[i].n_links for i in range(len(x))])
+    assert (links <= close.sum(axis=1)).all() and links.sum() % 2 == 0
+    assert links.sum() >= 0.95 * close.sum() and links[500:].sum() >= 0.95 * close[500:].sum()
+    certain = {r.vec_id: r for r in near_vectors.near_vectors(frame, 0.95, list_size=30, reach=float("inf")).collect()}
+    group = groups(range(len(x)), np.argwhere(close).tolist())
+    assert {i: (r.n_links, r.component_id) for i, r in certain.items()} == {i: (close[i].sum(), group[i]) for i in range(len(x))}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

@@ -1,12 +1,12 @@
 """Near-duplicate embeddings: inverted lists, product-quantised residuals, exact rerank.
 
 Vectors, scaled to length one, belong to the list of the nearest coarse centre.  What is left
-after the centre is cut into subspaces, each replaced by the code of its nearest codeword.  A
-vector is looked up in every list that can hold a partner, which the planes halfway between
-centres decide.  Distances to the coded vectors are sums of table entries; as each vector's
-coding error is known, they rule out pairs with certainty.  The rest is compared exactly, in
-double precision.  So no link is lost whatever sample the centres and codewords come from;
-they only decide how much is compared.
+after the centre is cut into subspaces, each replaced by the code of its nearest codeword.
+A vector close to the plane halfway to another centre enters that list too, so that two near
+vectors meet in some list though each is in few.  They are compared in the first list that they
+share, which makes both count the link or neither.  In a list, distances to the coded vectors are
+sums of table entries; as each vector's coding error is known, they rule out pairs with certainty.
+The rest is compared exactly, in double precision.
 
 Equal vectors count as one throughout, with their number.
 """
@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
-from tickerlake.llm.near_texts import find
 from tickerlake.session import shared_root
 
-#: Vectors of a list that one task holds against as many others at a time.
-TILE = 3000
+#: Numbers in the vectors of a list that one task holds against as many others.
+TILE_NUMBERS = 1 << 19
 SUBSPACES = 8
 CODEWORDS = 64
 SLACK = 1e-4
@@ -72,19 +71,28 @@ class VectorIndex:
             total += (distances(part, words) ** 2).astype("f4")[:, codes[:, k]]
         return np.sqrt(total)
 
-    def lists_within(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each vector's own list, and the lists that can hold a vector within ``radius`` of it."""
+    def lists_near(self, x: np.ndarray, margin: float) -> list[np.ndarray]:
+        """Each vector's own list, and those whose planes halfway between centres lie within ``margin`` of it."""
         far = distances(x, self.coarse)
         own = far.argmin(axis=1)
         between = distances(self.coarse, self.coarse)[own]
         to_plane = (far ** 2 - far[np.arange(len(x)), own][:, None] ** 2) / np.maximum(2 * between, 1e-9)
-        return own, [np.flatnonzero(p) for p in to_plane <= radius + SLACK]
+        return [np.flatnonzero(p) for p in to_plane <= margin]
 
 
-def fit_index(sample: np.ndarray, lists: int, seed: int = 5) -> VectorIndex:
-    """Fit on unit vectors; any sample gives right results."""
+def thinned(points: np.ndarray, apart: float) -> np.ndarray:
+    """``points`` without those nearer than ``apart`` to one that stays, so that no group of near vectors is cut up."""
+    near, stays = distances(points, points) < apart, np.ones(len(points), bool)
+    for k in range(len(points)):
+        if stays[k]:
+            stays[k + 1:] &= ~near[k, k + 1:]
+    return points[stays]
+
+
+def fit_index(sample: np.ndarray, lists: int, radius: float, seed: int = 5) -> VectorIndex:
+    """Fit on unit vectors, with at most ``lists`` centres that lie ``radius`` or more apart."""
     rng = np.random.default_rng(seed)
-    coarse = centres(sample, lists, rng)
+    coarse = thinned(centres(sample, lists, rng), radius)
     residuals = sample - coarse[distances(sample, coarse).argmin(axis=1)]
     parts = np.array_split(residuals, min(SUBSPACES, sample.shape[1]), axis=1)
     return VectorIndex(coarse, [centres(p, CODEWORDS, rng) for p in parts])
@@ -97,13 +105,17 @@ def unit(rows: pd.Series) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, similarity: float = 0.95, sample_size: int = 20_000,
-                 list_size: int = 64, most_lists: int = 2048) -> DataFrame:
+                 list_size: int = 64, most_lists: int = 2048, reach: float = 1.0) -> DataFrame:
     """Links of each row of ``vectors`` (vec_id, embedding) by cosine similarity.
 
     Returns vec_id, n_links (other rows with at least that similarity) and component_id (the least vec_id
     that links reach), one row per input row.  Vectors that are null, zero, or hold null or
     non-finite numbers are linked with nothing.  Vectors of different lengths aren't linked either.
     The index is fitted on at most ``sample_size`` vectors per length; every vector is indexed.
+    ``reach`` says how far beyond its own list a vector is looked up, in units of the distance by which
+    vectors just similar enough usually differ in one direction.  A link is missed only if its two
+    vectors differ by over twice that much towards another centre; ``inf`` misses none, at the price of
+    far more lists per vector.
     """
     shared_root(vectors.sparkSession)
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
@@ -114,7 +126,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, sample_size: int
     links = None
     for (width, count) in [tuple(r) for r in distinct.groupBy(F.size("embedding")).count().collect()]:
         found = _links(distinct.where(F.size("embedding") == width), count, similarity, sample_size,
-                       max(1, min(most_lists, count // list_size)))
+                       max(1, min(most_lists, count // list_size)), reach)
         links = found if links is None else links.unionByName(found)
     if links is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
@@ -129,56 +141,60 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, sample_size: int
         F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
-def _links(distinct: DataFrame, count: int, similarity: float, sample_size: int, lists: int) -> DataFrame:
+def _links(distinct: DataFrame, count: int, similarity: float, sample_size: int, lists: int, reach: float) -> DataFrame:
     """Rows (a, null, copies linked with a) and rows (a, b, 0) that connect what is linked."""
     share = min(1.0, 1.1 * sample_size / count)
-    sample = distinct.where(F.pmod("node", F.lit(1 << 20)) <= int(share * (1 << 20))).select("embedding").limit(sample_size)
-    index = fit_index(unit(sample.toPandas()["embedding"]), lists)
-    radius = float(np.sqrt(max(0.0, 2 - 2 * similarity)))
-
-    @F.pandas_udf("own int, near array<int>")
-    def placed(batch: pd.Series) -> pd.DataFrame:
-        own, near = index.lists_within(unit(batch), radius)
-        return pd.DataFrame({"own": own, "near": near})
-
-    where = distinct.withColumn("p", placed("embedding"))
-    held = where.select(F.col("p.own").alias("list"), F.lit(True).alias("held"), "node", "copies", "embedding")
-    asked = where.select(F.explode("p.near").alias("list"), F.lit(False).alias("held"), "node", "copies", "embedding")
-    # Long lists are cut into tiles on both sides; each tile of one meets each of the other.
-    sizes = where.select(F.col("p.own").alias("list"), F.explode("p.near").alias("near")).groupBy(
-        F.col("near").alias("list")).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("node", F.lit(1)), F.col("tiles")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    held = held.join(sizes, "list").withColumn("i", tile).withColumn("j", every)
-    asked = asked.join(sizes, "list").withColumn("j", tile).withColumn("i", every)
+    sample = distinct.where(F.pmod("node", F.lit(1 << 40)) <= int(share * (1 << 40))).select("embedding").limit(sample_size)
+    points = unit(sample.toPandas()["embedding"])
+    radius, width = float(np.sqrt(max(0.0, 2 - 2 * similarity))), points.shape[1]
+    index = fit_index(points, lists, radius)
+    margin = radius * min(1.0, reach / np.sqrt(width)) + SLACK
+
+    @F.pandas_udf("array<int>")
+    def placed(batch: pd.Series) -> pd.Series:
+        return pd.Series(index.lists_near(unit(batch), margin))
+
+    where = distinct.withColumn("lists", placed("embedding"))
+    # Long lists are cut into tiles, and each tile meets each; there are at most as many sizes as centres.
+    sizes = where.select(F.explode("lists").alias("list")).groupBy("list").agg(
+        F.ceil(F.count("*") * width / TILE_NUMBERS).cast("int").alias("tiles"))
+    tile, other = F.pmod(F.xxhash64("node", F.lit(1)), F.col("tiles")).cast("int"), F.col("other")
+    met = where.withColumn("list", F.explode("lists")).join(F.broadcast(sizes), "list").withColumn("tile", tile).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "list", F.least("tile", other).alias("i"), F.greatest("tile", other).alias("j"), "tile", "node", "copies", "lists", "embedding")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        kept, queries = rows[rows["held"]], rows[~rows["held"]]
-        if not len(kept) or not len(queries):
-            return pd.DataFrame({"a": [], "b": [], "n": []}).astype({"a": "int64", "b": "Int64", "n": "int64"})
-        centre = index.coarse[rows["list"].iloc[0]]
-        x, y = unit(queries["embedding"]), unit(kept["embedding"])
-        codes, error = index.encoded(y - centre)
-        ids, others, copies = queries["node"].to_numpy(), kept["node"].to_numpy(), kept["copies"].to_numpy()
-        place = {node: k for k, node in enumerate(np.unique(np.concatenate([ids, others])).tolist())}
-        root, linked, joined = list(range(len(place))), np.zeros(len(x), "i8"), []
-        for start in range(0, len(x), 500):
-            part = slice(start, start + 500)
-            q, c = np.nonzero(index.looked_up(x[part] - centre, codes) <= radius + error + SLACK)
-            q += start
-            for low in range(0, len(q), 100_000):
-                i, j = q[low:low + 100_000], c[low:low + 100_000]
-                close = (np.einsum("nd,nd->n", x[i], y[j]) >= similarity) & (ids[i] != others[j])
-                i, j = i[close], j[close]
-                np.add.at(linked, i, copies[j])
-                for a, b in zip(ids[i].tolist(), others[j].tolist()):
-                    p, r = find(root, place[a]), find(root, place[b])
-                    if p != r:
-                        root[max(p, r)] = min(p, r)
-                        joined.append((a, b))
-        some = np.flatnonzero(linked)
-        return pd.DataFrame({"a": np.array([*ids[some].tolist(), *(a for a, _ in joined)], "i8"),
-                             "b": pd.array([None] * len(some) + [b for _, b in joined], "Int64"),
-                             "n": np.concatenate([linked[some], np.zeros(len(joined), "i8")])})
-
-    return held.unionByName(asked).groupBy("list", "i", "j").applyInPandas(compare, "a long, b long, n long")
+        here, low, high = (rows[name].iloc[0] for name in ("list", "i", "j"))
+        left, right = np.flatnonzero(rows["tile"] == low), np.flatnonzero(rows["tile"] == high)
+        ids, copies, x = rows["node"].to_numpy(), rows["copies"].to_numpy("f8"), unit(rows["embedding"])
+        residuals = x - index.coarse[here]
+        codes, error = index.encoded(residuals[right])
+        # Which of the lists before this one each vector is in: pairs that share one are compared there.
+        owner = np.repeat(np.arange(len(rows)), rows["lists"].map(len))
+        every = np.concatenate(rows["lists"].to_list())
+        names, at = np.unique(every[every < here], return_inverse=True)
+        earlier = np.zeros((len(rows), len(names)), "f4")
+        earlier[owner[every < here], at] = 1
+        linked, group, joined = np.zeros(len(rows)), np.arange(len(rows)), []
+        for start in range(0, len(left), 500):
+            some = left[start:start + 500]
+            near = index.looked_up(residuals[some], codes) <= radius + error + SLACK
+            near &= ids[some][:, None] != ids[right]
+            kept = np.flatnonzero(near.any(axis=0))
+            met = right[kept]
+            close = near[:, kept] & (x[some] @ x[met].T >= similarity) & (earlier[some] @ earlier[met].T == 0)
+            linked[some] += close @ copies[met]
+            if low != high:
+                linked[met] += copies[some] @ close
+            for k in np.flatnonzero(close.any(axis=1)):
+                a, partners = some[k], met[close[k]]
+                for other_group, first in zip(*np.unique(group[partners], return_index=True)):
+                    if other_group != group[a]:
+                        joined.append((ids[a], ids[partners[first]]))
+                        group[group == other_group] = group[a]
+        found = np.flatnonzero(linked)
+        return pd.DataFrame({"a": np.array([*ids[found], *(a for a, _ in joined)], "i8"),
+                             "b": pd.array([None] * len(found) + [b for _, b in joined], "Int64"),
+                             "n": np.concatenate([linked[found], np.zeros(len(joined))]).astype("i8")})
+
+    return met.groupBy("list", "i", "j").applyInPandas(compare, "a long, b long, n long")
