@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: Remembered word encodings per Python worker; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 80_000
+#: Remembered answers to whether one piece can follow another, likewise.
+REMEMBERED_SEAMS = 300_000
 #: Texts whose ids are handed over together.
 TEXTS_AT_ONCE = 500
 LONGEST_REMEMBERED = 48
@@ -145,6 +147,8 @@ class Codec:
                 seam = (left + 1 << 32) | piece
                 held = seams.get(seam)
                 if held is None:
+                    if len(seams) >= REMEMBERED_SEAMS:
+                        seams.clear()
                     held = seams[seam] = self.holds(left, piece)
                 if held:
                     last[stop + 1], length[stop + 1], done = piece, size, stop
