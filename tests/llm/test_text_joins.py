@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (benchmarks, boilerplate, components, licences, near_texts, near_vectors, private_data,
-                            repeated_bytes)
+                            repeated_bytes, reports)
 
 SCHEMA = "doc_id long, text string, key_text string, n_dropped int"
 
@@ -111,6 +111,16 @@ def test_private_data_spans_and_contexts(spark):
     assert found[22].spans == found[23].spans == found[24].spans == ""
 
 
+def test_private_data_is_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers are invented.
+    texts = [(1, "a@b.example, c@d.example and e@f.example from 10.0.0.1"), (2, "10.0.0.1 or 10.0.0.2"),
+             (3, "call +1 (201) 555-0100"), (4, "4111 1111 1111 1111, " * 2), (5, None), (6, "a@b" + ".c" * 20000)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = reports.document_private_data(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {
+        1: (3, 1, 0, 0), 2: (0, 2, 0, 0), 3: (0, 0, 0, 1), 4: (0, 0, 2, 0), 5: (0, 0, 0, 0), 6: (1, 0, 0, 0)}
+
+
 def test_boilerplate_goes_but_copies_stay(spark):
     rng = random.Random(8)
     own = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(8))

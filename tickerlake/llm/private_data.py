@@ -21,9 +21,10 @@ from tickerlake.session import shared_root
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "[A-Za-z0-9._%+-]"
 # Each match can only begin where a run of its first characters begins or the last match ended;
-# saying so keeps the search linear on texts that are one long run.
+# saying so keeps the search linear on texts that are one long run.  Repeated groups never give
+# back what they took, which also spares the stack on names of very many parts.
 PATTERNS = {
-    "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",

@@ -54,7 +54,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data per document: counts, a digest of the spans that patterns find, and all spans."""
     found = private_data.find_private_data(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(private_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         private_data.span_list(F.col("spans")).alias("spans"))
