@@ -6,7 +6,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 
+from tickerlake.ml import models
 from tickerlake.plans import model_reports
 
 
@@ -127,3 +129,19 @@ def test_backtest_uses_earlier_months_only(spark, sf001, usable):
         assert row["baseline_rmse"] == pytest.approx(_rmse(train["close"].mean(), test["close"]))
         assert row["open_rmse"] == pytest.approx(_rmse(test["open"], test["close"]))
         assert row["rmse"] <= row["baseline_rmse"] / 2
+
+
+def test_tree_is_the_one_of_all_slots(spark):
+    # Invented bars: the close depends on the ticker more than on any price.
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"ticker": rng.integers(0, 40, 1500).astype(str), "date": rng.integers(0, 9, 1500).astype(str),
+                         **{c: rng.normal(size=1500) for c in ("open", "high", "low")}, "volume": rng.integers(1, 99, 1500)})
+    rows["close"] = rows["open"] + 30.0 * (rows["ticker"] == "7") + 9.0 * (rows["ticker"] == "8") + 5.0 * (rows["date"] == "3")
+    train = spark.createDataFrame(rows).coalesce(1).cache()
+    features = Pipeline(stages=models.feature_stages()).fit(train)
+    prepared = features.transform(train)
+    whole = models.tree_regressor().fit(prepared)
+    fitted = models.fit(train, "tree")
+    assert len(fitted.stages[-2].getIndices()) < whole.numFeatures
+    assert _pandas(fitted.transform(train))["prediction"].tolist() == pytest.approx(
+        _pandas(whole.transform(prepared))["prediction"].tolist())
