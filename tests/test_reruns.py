@@ -78,6 +78,12 @@ def test_stream_board_follows_a_bar_to_its_new_ticker(spark, tmp_path):
     assert [tuple(r) for r in board.select("ticker", "id", "prev_id").collect()] == [("AAA", "AAA_2025-09-02", "AAA_2025-09-01")]
 
 
+def test_a_backlog_of_many_files_is_one_batch(spark, sf001, tmp_path):
+    feed_jobs.publish_feed(spark.read.parquet(f"{sf001}/feed_records.parquet"), f"{tmp_path}/topic", files=20)
+    feed_jobs.run(feed_jobs.stream_latest_bars(spark, f"{tmp_path}/topic", f"{tmp_path}/t", f"{tmp_path}/c"))
+    assert feed_jobs.current_bars(spark, f"{tmp_path}/t").batches() == 1
+
+
 def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
     for k, ticker in enumerate("AB"):
         publish_bars(spark, f"{tmp_path}/topic{k}", (k, f"{ticker}_2025-09-01", ticker, 5))
