@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -66,6 +67,20 @@ def test_near_duplicates_match_brute_force(spark, words, part):
     assert Counter(tuple(r) for r in found.select("doc_id", "n_shingles", "component_id").collect()) == want
 
 
+def test_near_duplicates_leave_no_shuffle_files_behind(spark):
+    def files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString("\n").split("\n") if name.startswith("shuffle_")}
+
+    before = files()
+    near_texts.near_duplicate_groups(documents(spark, sample_texts()), near_texts.Likeness())
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+
+
 def test_repeated_bytes_match_brute_force(spark):
     length, seen, want = 40, set(), Counter()
     texts = sample_texts()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.rows import KEY, key_columns
-from tickerlake.session import shared_root
+from tickerlake.session import shared_root, shuffles_freed
 
 #: Texts of a candidate group that one task compares with as many others at a time.
 TILE = 400
@@ -195,6 +195,11 @@ def near_duplicate_groups(documents: DataFrame, like: Likeness) -> DataFrame:
     linked with nothing, keeps its own and has no group.  Null ids take part but never name a group.
     """
     shared_root(documents.sparkSession)
+    with shuffles_freed(documents.sparkSession):
+        return _grouped(documents, like)
+
+
+def _grouped(documents: DataFrame, like: Likeness) -> DataFrame:
     described = shingle_sets(documents, like).checkpoint()
     sets = described.drop("keys")
     shared = described.where("node is not null").select("node", F.explode("keys").alias("key")).withColumn(
