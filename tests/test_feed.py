@@ -12,7 +12,7 @@ from tests import feed_model
 from tickerlake.operators.indicators import daily_closes
 from tickerlake.plans import jobs, reports, stream_reports
 from tickerlake.sources.tables import bar_docs, feed_records
-from tickerlake.streaming import alerts, candles
+from tickerlake.streaming import alerts, candles, feed_jobs
 from tickerlake.streaming.feed_jobs import publish_feed
 
 
@@ -87,6 +87,22 @@ def test_stream_append_join(spark, folder):
     assert Counter((*r[:7], repr(r.close), r.name) for r in found.collect()) == want
 
 
+def test_pairs_of_a_busy_ticker(spark, tmp_path, monkeypatch):
+    """They are joined in pieces and not stored: only the versions are."""
+    monkeypatch.setattr(feed_jobs, "BARS_PER_PIECE", 4)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    # Made-up records: 40 bars and 30 companies of ticker AAAA, one of each of BBBB.
+    spark.range(72).selectExpr(
+        "if(id < 41, 'market.bars', 'market.companies') topic", "0 shard", "id msg_offset", "'k' msg_key",
+        "timestamp '2025-09-01 02:00:00' msg_time",
+        """format_string('{"id": "%s", "ticker": "%s"}', id, if(id in (40, 71), 'BBBB', 'AAAA')) payload""").write.parquet(feed)
+    feed_jobs.run(feed_jobs.stream_append_join(spark, feed, out, str(tmp_path / "checkpoint")))
+    stored = [spark.read.parquet(str(table)).count() for table in sorted((tmp_path / "out").iterdir())]
+    assert stored == [41, 31]
+    found = feed_jobs.version_pairs(spark, out).select("bar_offset", "company_offset").collect()
+    assert sorted(map(tuple, found)) == [(b, c) for b in range(40) for c in range(41, 71)] + [(40, 71)]
+
+
 def expected_quotes(rows):
     quotes = defaultdict(list)
     for rec in feed_model.distinct(rows):
