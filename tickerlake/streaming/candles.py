@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlake.schemas import RECORD_KEY
-from tickerlake.sources.feed import bar_records
+from tickerlake.schemas import BAR_TOPICS, RECORD_KEY
+from tickerlake.sources.feed import bar_records, on_topics
 from tickerlake.streaming.feed_jobs import start, feed_stream
 from tickerlake.streaming.tables import AppendedRows, batch_name
 
@@ -46,10 +46,10 @@ def stream_hourly_candles(spark: SparkSession, feed: str, table_root: str, check
     """Keep the candles of all quotes at ``feed``, to be read by ``hourly_candles``.
 
     Redelivered copies count once, however late they come: the stream remembers the position of
-    every record.
+    every bar record.
     """
     table = AppendedRows(spark, table_root, PARTIAL)
-    records = feed_stream(spark, feed).dropDuplicates(RECORD_KEY)
+    records = on_topics(feed_stream(spark, feed), BAR_TOPICS).dropDuplicates(RECORD_KEY)
     return start(records.writeStream.foreachBatch(
         lambda batch, number: table.add(partial_candles(batch), batch_name(batch, number))), checkpoint, trigger)
 
