@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 
 import numpy as np
 import pandas as pd
@@ -145,3 +146,26 @@ def test_tree_is_the_one_of_all_slots(spark):
     assert len(fitted.stages[-2].getIndices()) < whole.numFeatures
     assert _pandas(fitted.transform(train))["prediction"].tolist() == pytest.approx(
         _pandas(whole.transform(prepared))["prediction"].tolist())
+
+
+def _made_up_bars(spark):
+    """Made-up bars of three months."""
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"ticker": rng.integers(0, 5, 300).astype(str), "date": rng.choice(
+        ["2025-03-03", "2025-03-04", "2025-04-01", "2025-04-02", "2025-05-05"], 300), **{
+            c: rng.normal(100, 9, 300) for c in ("open", "high", "low")}, "volume": rng.integers(1, 99, 300)})
+    return spark.createDataFrame(rows.assign(close=rows["open"] + 1))
+
+
+def test_estimators_are_fitted_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def regressor():
+        both.wait()
+        return models.default_regressor()
+
+    monkeypatch.setattr(models, "REGRESSORS", {"one": regressor, "other": regressor})
+    rows = _made_up_bars(spark)
+    fitted = models.fit_each(rows, ["one", "other"])
+    one, other = (_pandas(fitted[kind].transform(rows))["prediction"].tolist() for kind in ("one", "other"))
+    assert one == pytest.approx(other)
