@@ -169,3 +169,14 @@ def test_estimators_are_fitted_side_by_side(spark, monkeypatch):
     fitted = models.fit_each(rows, ["one", "other"])
     one, other = (_pandas(fitted[kind].transform(rows))["prediction"].tolist() for kind in ("one", "other"))
     assert one == pytest.approx(other)
+
+
+def test_months_are_backtested_side_by_side(spark, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), models.fit
+
+    def fit_with_another(*args):
+        both.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(models, "fit", fit_with_another)
+    assert [row["month"] for row in models.backtest(_made_up_bars(spark))] == ["2025-04", "2025-05"]
