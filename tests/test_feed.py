@@ -3,14 +3,17 @@
 import math
 import os
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import feed_model
+from tickerlake.functions.json_fields import parse_object
 from tickerlake.operators.indicators import daily_closes
 from tickerlake.plans import jobs, reports, stream_reports
+from tickerlake.schemas import FEED
 from tickerlake.sources.tables import bar_docs, feed_records
 from tickerlake.streaming import alerts, candles, feed_jobs
 from tickerlake.streaming.feed_jobs import publish_feed
@@ -194,6 +197,25 @@ def test_live_current_tables(spark, folder):
     _assert_rows(_rows_by(stream_reports.live_current_tables(spark, folder), "id"), want)
 
 
+def test_live_tables_parse_each_payload_once(spark, tmp_path, monkeypatch):
+    """Odd records made up for the test: each is parsed once, and those without an object, id or ticker are set aside."""
+    payloads = [
+        ("market.bars", '{"id": "A_1", "Ticker": "A", "close": "2.5"}'), ("Market.Bars.Latest", '{"ID": "A_1", "ticker": "A"}'),
+        ("market.companies", '{"id": "A", "ticker": "A", "NAME": "Alpha"}'), ("market.companies", '{"id": "B", "ticker": null}'),
+        ("market.bars", None), ("market.bars", "[1]"), ("market.bars", '{"ticker": "A"}'), ("market.other", "{}"), (None, "{}")]
+    rows = [(topic, 0, n, None, datetime(2025, 1, 1, 0, n), payload) for n, (topic, payload) in enumerate(payloads)]
+    # The fourth record comes twice.
+    spark.createDataFrame([*rows, rows[3]], FEED).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    parses = []
+    monkeypatch.setattr("tickerlake.sources.feed.parse_object", lambda df: parses.append(df) or parse_object(df))
+    feed_jobs.run(feed_jobs.stream_live_tables(spark, f"{tmp_path}/feed", f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert len(parses) == 1
+    enriched = feed_jobs.enriched_bars(spark, f"{tmp_path}/out").select("id", "ticker", "close", "name").collect()
+    assert list(map(tuple, enriched)) == [("A_1", "A", None, "Alpha")]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").select("msg_offset", "payload").collect()
+    assert sorted(map(tuple, rejected)) == [(n, payloads[n][1]) for n in (3, 3, 4, 5, 6)]
+
+
 def test_stream_table_join(spark, folder):
     want = feed_model.table_join(feed_model.feed_rows(folder))
     _assert_rows(_rows_by(stream_reports.stream_table_join(spark, folder), "msg_key"), want)

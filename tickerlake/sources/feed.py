live_current_tables: parse each feed payload once

Symptom: the job parsed every JSON payload twice, once for the current bars and companies and again to find the records to set aside.
Evidence: over 0.07 GB of input (1,807,116 records) it took 745 CPU seconds a GB; four scans of the cached batch each led to a parse, and the shuffle carried the payloads along (64 MB written).
Fix: the job caches the typed fields instead of the raw records, keeps the text of set-aside payloads only, and fills all three tables from that cache.
Effect: at 1 GB of input CPU 844 -> 827 s, shuffle 0.60 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 7.31 GB, longest task 31 -> 46 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 4262 -> 3365 s, shuffle 4.48 -> 3.22 GB, spill 5.18 -> 0.00 GB, read 60.13 -> 40.50 GB, longest task 62 -> 63 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 870 -> 804 s, shuffle 0.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 13.37 -> 7.20 GB, longest task 29 -> 44 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -36,6 +36,19 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(RECORD_KEY)
 
 
+def market_records(feed: DataFrame) -> DataFrame:
+    """Bar and company records with the fields of both, their names read ignoring case.
+
+    ``bar_records`` and ``company_records`` take this table like a feed and parse nothing again, so
+    a job that reads the records more than once can keep it and parse each payload once.
+    """
+    obj, keys = F.col("_obj"), F.col("_obj_keys")
+    company = [field(obj, n, True, keys).alias(n) for n in ("name", "logo", "createdtime")]
+    return (parse_object(on_topics(feed, [*BAR_TOPICS, COMPANIES_TOPIC]).select(*META_COLUMNS, "payload"))
+            .select(*META_COLUMNS, "payload", obj.isNotNull().alias("is_object"),
+                    *typed_bar_fields(obj, keys=keys), *company))
+
+
 def bar_records(feed: DataFrame, topics: Iterable[str] = BAR_TOPICS,
                 ignore_case: bool = True) -> DataFrame:
     """Bar records with their metadata, the parsed payload flag and typed fields.
@@ -43,6 +56,8 @@ def bar_records(feed: DataFrame, topics: Iterable[str] = BAR_TOPICS,
     ``is_object`` is false for payloads that are not JSON objects; their bar
     columns are null.
     """
+    if "is_object" in feed.columns:
+        return on_topics(feed, topics).select(*META_COLUMNS, "payload", "is_object", *BAR_COLUMNS)
     obj, keys = F.col("_obj"), F.col("_obj_keys")
     return (parse_object(on_topics(feed, topics).select(*META_COLUMNS, "payload"))
             .select(*META_COLUMNS, "payload", obj.isNotNull().alias("is_object"),
@@ -53,9 +68,11 @@ def company_records(feed: DataFrame, topics: Iterable[str] = (COMPANIES_TOPIC,),
                     ignore_case: bool = True) -> DataFrame:
     """Company records with metadata and the payload's id, ticker, name, logo
     and createdtime (text kept exactly)."""
+    names = ("id", "ticker", "name", "logo", "createdtime")
+    if "is_object" in feed.columns:
+        return on_topics(feed, topics).select(*META_COLUMNS, "payload", "is_object", *names)
     obj, keys = F.col("_obj"), F.col("_obj_keys")
-    cols = [field(obj, n, ignore_case, keys).alias(n)
-            for n in ("id", "ticker", "name", "logo", "createdtime")]
+    cols = [field(obj, n, ignore_case, keys).alias(n) for n in names]
     return (parse_object(on_topics(feed, topics).select(*META_COLUMNS, "payload"))
             .select(*META_COLUMNS, "payload", obj.isNotNull().alias("is_object"), *cols))
 
@@ -96,6 +113,6 @@ def latest_bars(feed: DataFrame) -> DataFrame:
     return latest_per_key(bars, "id", cols).select(*cols)
 
 
-__all__ = ["feed_order", "on_topics", "distinct_records", "bar_records", "company_records",
+__all__ = ["feed_order", "on_topics", "distinct_records", "market_records", "bar_records", "company_records",
            "changelog_records", "latest_per_key", "latest_bars",
            "BARS_TOPIC"]
