two_way_rank: number rows and look up their ranks in one shuffle

Symptom: the report shuffled its full rows three times: to join the ranks of their day, to number them within the day, and to list them.
Evidence: over 0.02 GB of input it wrote 167 MB of shuffle data and read 217 MB, in six shuffles; the join and the numbering need the same rows together, but the join's null-safe keys hid that from the planner.
Fix: the ranks of a day are shuffled together with its rows, and one window hands them out and numbers the rows. The logo, which the report does not return, no longer breaks ties and is not read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 369 s, shuffle 1.78 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 122 MB; at 6 GB of input CPU 1158 -> 1011 s, shuffle 10.71 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 369 -> 235 s, shuffle 1.78 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 122 MB.

@@ -16,8 +16,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join treating null keys as equal (planned as an equi-join)."""
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
+                    order: list[str] | None = None) -> DataFrame:
+    """Inner join treating null keys as equal (planned as an equi-join).
+
+    With ``order``, rows of equal keys are also numbered from 1 in that order, as ``position``.  ``right``
+    must then have exactly one row for each combination of keys in ``left``.  That row is shuffled together
+    with those of ``left`` and sorted before them, so one window hands out its values and numbers the rest.
+    """
+    if order is not None:
+        both = left.withColumn("_left", F.lit(True)).unionByName(
+            right.withColumn("_left", F.lit(False)), allowMissingColumns=True)
+        so_far = (Window.partitionBy(*keys).orderBy("_left", *order)
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        values = {c: F.first(c).over(so_far) for c in right.columns if c not in keys}
+        return (both.withColumns({**values, "position": F.row_number().over(so_far) - 1})
+                .where("_left").drop("_left"))
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
@@ -43,10 +57,12 @@ def day_ranks(bars: DataFrame, ticker: str = "ticker", date: str = "date") -> Da
             .withColumn("ticker_rows", F.sum("day_rows").over(whole)))
 
 
-def with_recency_ranks(bars: DataFrame, ticker: str = "ticker", date: str = "date") -> DataFrame:
-    """Every row with ``dense_rank``, ``rank``, ``newer_rows`` and ``ticker_rows``."""
+def with_recency_ranks(bars: DataFrame, ticker: str = "ticker", date: str = "date",
+                       order: list[str] | None = None) -> DataFrame:
+    """Every row with ``dense_rank``, ``rank``, ``newer_rows`` and ``ticker_rows``, and with its
+    ``position`` among the rows of its ticker and date when their ``order`` is given."""
     ranks = day_ranks(bars, ticker, date).drop("day_rows")
-    return _null_safe_join(bars, ranks, [ticker, date])
+    return _null_safe_join(bars, ranks, [ticker, date], order)
 
 
 def recency_dense_rank(bars: DataFrame) -> DataFrame:
@@ -70,13 +86,12 @@ def two_way_rank(fact: DataFrame, tie_break: str = "id") -> DataFrame:
 
     ``rownum`` is the count of rows on newer dates plus the row's position
     among rows of its own date, so only one ``(ticker, date)`` group is ever
-    sorted in a task.
+    sorted in a task.  The logo is not in the result and so breaks no ties.
     """
-    ranked = with_recency_ranks(fact)
-    ties = [tie_break] + [c for c in fact.columns if c not in ("ticker", "date", tie_break)]
-    within_day = Window.partitionBy("ticker", "date").orderBy(*ties)
-    rownum = (F.col("newer_rows") + F.row_number().over(within_day)).cast("int")
     cols = [c for c in fact.columns if c != "logo"]
+    ties = [tie_break] + [c for c in cols if c not in ("ticker", "date", tie_break)]
+    ranked = with_recency_ranks(fact, order=ties)
+    rownum = (F.col("newer_rows") + F.col("position")).cast("int")
     return (ranked
             .withColumn("rownum", rownum)
             .withColumn("ranking", (F.col("ticker_rows") - F.col("rownum") + 1).cast("int"))
