@@ -1,5 +1,7 @@
 """Recency rankings on small tables made up for the test, with repeated rows and rows without a date."""
 
+import re
+
 import pytest
 
 from tickerlake.operators import rankings
@@ -38,5 +40,11 @@ def test_two_way_rank_of_odd_rows(fact):
 
 
 def test_two_way_rank_shuffles_rows_twice(fact):
-    """Once by day and once for the listing; the other two shuffles carry counts of days."""
-    assert shuffles(rankings.two_way_rank(fact)) == 4
+    """Once by day and once for the listing; the other three shuffles carry one row per day."""
+    assert shuffles(rankings.two_way_rank(fact)) == 5
+
+
+def test_two_way_rank_spreads_a_ticker_over_its_dates(fact):
+    """Also when the rows come partitioned by ticker, as a join with many companies leaves them."""
+    plan = rankings.two_way_rank(fact.repartition("ticker"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, date#\d+", plan)

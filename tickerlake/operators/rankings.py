two_way_rank: keep a ticker spread over its dates when companies are many

Symptom: since rows and ranks share a window, a task needed more memory when the company table was too large to broadcast, and all rows of a ticker went into one task. The commit before that said that peak memory is unchanged, which held for small company tables only.
Evidence: on a hundred times sf0.1 the peak memory of a task was 296 MB, and 183 MB before the window was shared; the rows kept the partitioning by ticker of their join.
Fix: rows and ranks are each shuffled by ticker and date before they meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 369 s, shuffle 1.78 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 122 MB; at 6 GB of input CPU 1158 -> 1011 s, shuffle 10.71 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 369 -> 235 s, shuffle 1.78 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 122 MB.

@@ -25,8 +25,9 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     with those of ``left`` and sorted before them, so one window hands out its values and numbers the rest.
     """
     if order is not None:
-        both = left.withColumn("_left", F.lit(True)).unionByName(
-            right.withColumn("_left", F.lit(False)), allowMissingColumns=True)
+        # Shuffled by all keys before they meet: a side that lies by one key would stay so, and a hot one fill a task.
+        both = left.withColumn("_left", F.lit(True)).repartition(*keys).unionByName(
+            right.withColumn("_left", F.lit(False)).repartition(*keys), allowMissingColumns=True)
         so_far = (Window.partitionBy(*keys).orderBy("_left", *order)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         values = {c: F.first(c).over(so_far) for c in right.columns if c not in keys}
